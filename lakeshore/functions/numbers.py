@@ -6,6 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _int_div(x: Column, y: Column) -> Column:
+    """Exact floor division of non-negative whole decimals (no rounded quotient)."""
+    x = x.cast("decimal(38,0)")
+    y = y.cast("decimal(38,0)")
+    return ((x - F.pmod(x, y)) / y).cast("decimal(38,0)")
+
+
 def exact_mean(total: Column, count: Column, in_scale: int, out_scale: int) -> Column:
     """``total / count`` rounded half away from zero to ``out_scale`` places.
 
@@ -14,17 +21,29 @@ def exact_mean(total: Column, count: Column, in_scale: int, out_scale: int) -> C
     intermediate rounding can move the result across a half-way point.
     Result: ``decimal(38, out_scale)``; null when ``count`` is 0.
     """
-    if out_scale < in_scale:
-        raise ValueError("out_scale must be at least in_scale")
     units = (total * F.lit(10 ** in_scale)).cast("decimal(38,0)")
-    scaled = units * F.lit(10 ** (out_scale - in_scale)).cast("decimal(38,0)")
-    n = count.cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(scaled) * 2 + n) / (n * 2))
+    up = max(0, out_scale - in_scale)
+    down = max(0, in_scale - out_scale)
+    scaled = units * F.lit(10 ** up).cast("decimal(38,0)")
+    n = count.cast("decimal(38,0)") * F.lit(10 ** down).cast("decimal(38,0)")
+    magnitude = _int_div(F.abs(scaled) * 2 + n, n * 2)
     signed = F.when(scaled < 0, -magnitude).otherwise(magnitude)
     value = signed.cast("decimal(38,0)") / F.lit(10 ** out_scale).cast("decimal(38,0)")
     return F.when(count > 0, value.cast(f"decimal(38,{out_scale})"))
 
 
+def exact_ratio(num: Column, den: Column, out_scale: int) -> Column:
+    """``num / den`` for whole numbers, rounded half away from zero; null when ``den`` is 0."""
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    scaled = n * F.lit(10 ** out_scale).cast("decimal(38,0)")
+    magnitude = _int_div(F.abs(scaled) * 2 + F.abs(d), F.abs(d) * 2)
+    negative = (scaled < 0) != (d < 0)
+    signed = F.when(negative, -magnitude).otherwise(magnitude)
+    value = signed.cast("decimal(38,0)") / F.lit(10 ** out_scale).cast("decimal(38,0)")
+    return F.when(d != 0, value.cast(f"decimal(38,{out_scale})"))
+
+
 def round_half_up(value: Column, scale: int) -> Column:
     """Round a decimal or double half away from zero; doubles go through their decimal text."""
     return F.round(value, scale)
