@@ -108,8 +108,7 @@ def write_landed_files(landing: DataFrame, root: str) -> None:
 
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Read landed JSON files back whole: one row per file with its path and text."""
-    return (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-            .text(root).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+    return (spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
 
 
 def _entry_cols(entry: F.Column) -> list[F.Column]:
