@@ -25,9 +25,14 @@ def read_actor_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = number_rows(data, [F.asc("__pos")], "line_no")
     f = split_overflow(F.col("value"), len(ACTOR_COLUMNS))
     return numbered.select(
-        F.col("line_no").cast("long").alias("line_no"), f[0].alias("actor"),
+        F.col("line_no").cast("long").alias("line_no"), text(f[0]).alias("actor"),
         money(f[1]).alias("total_gross"), f[2].try_cast("int").alias("number_of_movies"),
-        money(f[3]).alias("average_per_movie"), f[4].alias("top_movie"), money(f[5]).alias("gross"))
+        money(f[3]).alias("average_per_movie"), text(f[4]).alias("top_movie"), money(f[5]).alias("gross"))
+
+
+def text(c: F.Column) -> F.Column:
+    """Trimmed text; empty gives null."""
+    return F.when(F.length(c) > 0, c)
 
 
 def money(c: F.Column) -> F.Column:
