@@ -130,3 +130,55 @@ def above_mean_parts_job(spark: SparkSession, root: str) -> DataFrame:
     above = filter_above_mean(parts, "p_retailprice")
     ranked = number_rows(above, [F.asc("p_retailprice"), F.asc("p_partkey")])
     return ranked.select("posicao", "p_partkey", "p_name", "p_retailprice")
+
+
+# Reference SQL (DuckDB dialect) stating each answer over the raw tables ---------------
+
+
+def _word_count_sql(table: str, column: str) -> str:
+    cleaned = (f"lower(regexp_replace(regexp_replace(regexp_replace({column}, '<[^>\\n]*>', '', 'g'), "
+               f"'\\[([^\\]\\n]*)\\]\\([^)\\n]*\\)', '\\1', 'g'), "
+               f"'[^a-zA-Z0-9\\x{{00C0}}-\\x{{00FA}}\\s]', '', 'g'))")
+    return f"""
+SELECT palavra, count(*) AS frequencia
+FROM (SELECT unnest(regexp_split_to_array({cleaned}, '[ \\n]')) AS palavra FROM {table}
+      WHERE {column} IS NOT NULL)
+WHERE palavra <> '' AND NOT regexp_full_match(palavra, '[0-9]+')
+GROUP BY palavra
+"""
+
+
+WORD_COUNT_SQL = _word_count_sql("documents", "text")
+
+PAGE_WORD_COUNT_SQL = _word_count_sql("pages", "html")
+
+FINGERPRINT_DOCUMENTS_SQL = "SELECT doc_id, sha1(text) AS sha1 FROM documents"
+
+TOP_EVEN_SUM_SQL = """
+SELECT row_number() OVER (ORDER BY n_chars DESC)::INT AS posicao, n_chars,
+       (sum(n_chars) OVER ())::BIGINT AS soma
+FROM (SELECT n_chars FROM documents WHERE n_chars % 2 = 0 ORDER BY n_chars DESC LIMIT 5)
+"""
+
+LEDGER_BALANCE_SQL = """
+SELECT user_id, sum(CASE WHEN event_type = 'purchase' THEN value ELSE -value END) AS saldo
+FROM events WHERE value IS NOT NULL GROUP BY user_id
+"""
+
+BEST_THREE_MEAN_SQL = """
+SELECT l_orderkey, melhores, round(list_sum(melhores) / 3, 2) AS media
+FROM (SELECT l_orderkey, list(l_quantity ORDER BY l_quantity DESC)[1:3] AS melhores
+      FROM lineitem WHERE l_quantity IS NOT NULL GROUP BY l_orderkey)
+"""
+
+ORDER_VALUE_SUMMARY_SQL = """
+SELECT o_orderstatus, min(o_totalprice) AS minimo, max(o_totalprice) AS maximo,
+       avg(o_totalprice) AS media, median(o_totalprice) AS mediana
+FROM orders WHERE o_totalprice IS NOT NULL GROUP BY o_orderstatus
+"""
+
+ABOVE_MEAN_PARTS_SQL = """
+SELECT row_number() OVER (ORDER BY p_retailprice, p_partkey)::INT AS posicao, p_partkey, p_name,
+       p_retailprice
+FROM part WHERE p_retailprice > (SELECT avg(p_retailprice) FROM part)
+"""

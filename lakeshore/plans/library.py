@@ -145,3 +145,73 @@ def author_most_books_job(spark: SparkSession, root: str) -> DataFrame:
 def library_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     return library_constraints(_t(spark, root, "livro"), _t(spark, root, "autor"),
                                _t(spark, root, "editora"), _t(spark, root, "endereco"))
+
+
+# Reference SQL (DuckDB dialect) stating each answer over the raw tables ---------------
+
+BOOKS_AFTER_DATE_SQL = "SELECT * FROM livro WHERE publicacao > DATE '2014-12-31'"
+
+DEAREST_BOOKS_SQL = """
+SELECT row_number() OVER (ORDER BY valor DESC, cod)::INT AS posicao, cod, titulo, valor
+FROM livro ORDER BY valor DESC, cod LIMIT 10
+"""
+
+DEAREST_BOOKS_ENRICHED_SQL = """
+SELECT row_number() OVER (ORDER BY l.valor DESC, l.cod)::INT AS posicao, l.cod, l.titulo, l.valor,
+       a.nome AS autor_nome, e.nome AS editora_nome
+FROM livro l JOIN autor a ON l.autor = a.codautor JOIN editora e ON l.editora = e.codeditora
+ORDER BY l.valor DESC, l.cod LIMIT 10
+"""
+
+TOP_PUBLISHERS_BY_BOOKS_SQL = """
+SELECT row_number() OVER (ORDER BY b.q DESC, e.codeditora)::INT AS posicao, e.codeditora, e.nome,
+       d.estado, d.cidade, b.q AS quantidade
+FROM editora e JOIN endereco d ON e.endereco = d.codendereco
+JOIN (SELECT editora, count(*) AS q FROM livro GROUP BY editora) b ON b.editora = e.codeditora
+ORDER BY b.q DESC, e.codeditora LIMIT 5
+"""
+
+BOOKS_PER_AUTHOR_SQL = """
+WITH c AS (SELECT a.codautor, a.nome, a.nascimento, count(*) AS quantidade,
+                  translate(upper(a.nome), 'ÁÀÃÉÊÍÓÔÚÇ', 'AAAEEIOOUC') AS sort_key
+           FROM autor a JOIN livro l ON l.autor = a.codautor GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY sort_key, codautor)::INT AS posicao, codautor, nome, nascimento,
+       quantidade, sort_key FROM c
+"""
+
+AUTHORS_OUTSIDE_STATES_SQL = """
+SELECT DISTINCT a.nome FROM autor a JOIN livro l ON l.autor = a.codautor
+JOIN editora e ON l.editora = e.codeditora JOIN endereco d ON e.endereco = d.codendereco
+WHERE upper(trim(d.estado)) NOT IN ('RIO GRANDE DO SUL', 'PARANÁ', 'SANTA CATARINA')
+"""
+
+AUTHORS_WITHOUT_BOOKS_SQL = """
+SELECT codautor, nome FROM autor
+WHERE codautor NOT IN (SELECT autor FROM livro WHERE autor IS NOT NULL)
+"""
+
+AUTHOR_MOST_BOOKS_SQL = """
+SELECT a.codautor, a.nome, count(*) AS quantidade FROM autor a JOIN livro l ON l.autor = a.codautor
+GROUP BY a.codautor, a.nome ORDER BY quantidade DESC, a.codautor LIMIT 1
+"""
+
+LIBRARY_CONSTRAINTS_SQL = """
+SELECT 'pk_livro' AS regra, (SELECT count(*) FROM (SELECT cod FROM livro WHERE cod IS NOT NULL
+        GROUP BY cod HAVING count(*) > 1)) + (SELECT count(*) FROM livro WHERE cod IS NULL) AS violacoes
+UNION ALL SELECT 'pk_autor', (SELECT count(*) FROM (SELECT codautor FROM autor WHERE codautor IS NOT NULL
+        GROUP BY codautor HAVING count(*) > 1)) + (SELECT count(*) FROM autor WHERE codautor IS NULL)
+UNION ALL SELECT 'pk_editora', (SELECT count(*) FROM (SELECT codeditora FROM editora
+        WHERE codeditora IS NOT NULL GROUP BY codeditora HAVING count(*) > 1))
+        + (SELECT count(*) FROM editora WHERE codeditora IS NULL)
+UNION ALL SELECT 'pk_endereco', (SELECT count(*) FROM (SELECT codendereco FROM endereco
+        WHERE codendereco IS NOT NULL GROUP BY codendereco HAVING count(*) > 1))
+        + (SELECT count(*) FROM endereco WHERE codendereco IS NULL)
+UNION ALL SELECT 'nn_livro_autor', (SELECT count(*) FROM livro WHERE autor IS NULL)
+UNION ALL SELECT 'nn_livro_editora', (SELECT count(*) FROM livro WHERE editora IS NULL)
+UNION ALL SELECT 'fk_livro_autor', (SELECT count(*) FROM livro WHERE autor IS NOT NULL
+        AND autor NOT IN (SELECT codautor FROM autor WHERE codautor IS NOT NULL))
+UNION ALL SELECT 'fk_livro_editora', (SELECT count(*) FROM livro WHERE editora IS NOT NULL
+        AND editora NOT IN (SELECT codeditora FROM editora WHERE codeditora IS NOT NULL))
+UNION ALL SELECT 'fk_editora_endereco', (SELECT count(*) FROM editora WHERE endereco IS NOT NULL
+        AND endereco NOT IN (SELECT codendereco FROM endereco WHERE codendereco IS NOT NULL))
+"""

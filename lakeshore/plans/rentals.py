@@ -213,3 +213,86 @@ def rental_star_model_job(spark: SparkSession, root: str, out_root: str | None =
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating each answer over the raw tables ---------------
+
+
+def _date_sql(column: str) -> str:
+    t = f"trim({column})"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9.]+') AND length(replace({t}, '.', '')) = 8 "
+            f"THEN try_strptime(replace({t}, '.', ''), '%Y%m%d')::DATE "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d')::DATE END")
+
+
+RENTALS_SQL = f"""
+SELECT DISTINCT *, {_date_sql('dataLocacao')} AS data_locacao, {_date_sql('dataEntrega')} AS data_entrega
+FROM rental_log
+"""
+
+REPAIR_RENTAL_DATES_SQL = f"SELECT idLocacao, data_locacao, data_entrega FROM ({RENTALS_SQL})"
+
+RENTAL_DIM_FUEL_SQL = """
+SELECT row_number() OVER (ORDER BY f)::INT AS idCombustivel, f AS tipoCombustivel
+FROM (SELECT DISTINCT trim(tipoCombustivel) AS f FROM rental_log WHERE trim(tipoCombustivel) <> '')
+"""
+
+
+def _earliest_sql(key: str, cols: str) -> str:
+    return (f"SELECT {key}, {cols} FROM rental_log "
+            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY idLocacao) = 1")
+
+
+RENTAL_DIM_CUSTOMER_SQL = _earliest_sql("idCliente", "nomeCliente, cidadeCliente, estadoCliente, paisCliente")
+
+RENTAL_DIM_SELLER_SQL = f"""
+SELECT idVendedor, nomeVendedor,
+       CASE sexoVendedor WHEN 0 THEN 'Masculino' WHEN 1 THEN 'Feminino' ELSE 'Não Informado' END AS sexo,
+       estadoVendedor
+FROM ({_earliest_sql('idVendedor', 'nomeVendedor, sexoVendedor, estadoVendedor')})
+"""
+
+RENTAL_DIM_CAR_SQL = f"""
+SELECT idCarro, chassiCarro, marcaCarro, modeloCarro, anoCarro, nullif(trim(tipoCombustivel), '')
+       AS tipoCombustivel
+FROM ({_earliest_sql('idCarro', 'chassiCarro, marcaCarro, modeloCarro, anoCarro, tipoCombustivel')})
+"""
+
+RENTAL_DIM_TIME_SQL = f"""
+SELECT d::TIMESTAMP AS dataHora, year(d)::INT AS ano, month(d)::INT AS mes, day(d)::INT AS dia, 0 AS hora,
+       strftime(d, '%W')::INT AS semana_do_ano, quarter(d)::INT AS trimestre
+FROM (SELECT data_locacao AS d FROM ({RENTALS_SQL}) UNION SELECT data_entrega FROM ({RENTALS_SQL}))
+WHERE d IS NOT NULL
+"""
+
+RENTAL_FACT_SQL = f"""
+SELECT idLocacao, idCliente, idCarro, idVendedor, data_locacao AS dataLocacao, data_entrega AS dataEntrega,
+       qtdDiaria, vlrDiaria, qtdDiaria * vlrDiaria AS faturamento_total,
+       data_locacao::TIMESTAMP AS tempoLocacao, data_entrega::TIMESTAMP AS tempoEntrega
+FROM ({RENTALS_SQL})
+"""
+
+RENTAL_REVENUE_BY_MONTH_SQL = f"""
+SELECT mes, n_locacoes, faturamento, (sum(faturamento) OVER (ORDER BY mes))::DECIMAL(38,2)
+       AS faturamento_acumulado
+FROM (SELECT date_trunc('month', dataLocacao)::DATE AS mes, count(*) AS n_locacoes,
+             sum(faturamento_total)::DECIMAL(38,2) AS faturamento
+      FROM ({RENTAL_FACT_SQL}) WHERE dataLocacao IS NOT NULL GROUP BY 1)
+"""
+
+RENTAL_CONSTRAINTS_SQL = f"""
+WITH r AS (SELECT *, {_date_sql('dataLocacao')} AS dl, {_date_sql('dataEntrega')} AS de FROM rental_log)
+SELECT 'pk_locacao' AS regra, (SELECT count(*) FROM (SELECT idLocacao FROM r GROUP BY idLocacao
+        HAVING count(*) > 1)) + (SELECT count(*) FROM r WHERE idLocacao IS NULL) AS violacoes
+UNION ALL SELECT 'nn_data_locacao', (SELECT count(*) FROM r WHERE dl IS NULL)
+UNION ALL SELECT 'nn_data_entrega', (SELECT count(*) FROM r WHERE de IS NULL)
+UNION ALL SELECT 'ck_entrega_apos_locacao', (SELECT count(*) FROM r WHERE de < dl)
+UNION ALL SELECT 'ck_diarias', (SELECT count(*) FROM r WHERE qtdDiaria IS NULL OR qtdDiaria < 1)
+UNION ALL SELECT 'fd_cliente', (SELECT count(*) FROM (SELECT idCliente FROM (SELECT DISTINCT idCliente,
+        nomeCliente, cidadeCliente, estadoCliente, paisCliente FROM r) GROUP BY idCliente HAVING count(*) > 1))
+UNION ALL SELECT 'fd_carro', (SELECT count(*) FROM (SELECT idCarro FROM (SELECT DISTINCT idCarro,
+        chassiCarro, marcaCarro, modeloCarro, anoCarro FROM r) GROUP BY idCarro HAVING count(*) > 1))
+UNION ALL SELECT 'fd_vendedor', (SELECT count(*) FROM (SELECT idVendedor FROM (SELECT DISTINCT idVendedor,
+        nomeVendedor, sexoVendedor, estadoVendedor FROM r) GROUP BY idVendedor HAVING count(*) > 1))
+"""

@@ -168,3 +168,69 @@ def dependants_of_lowest_seller_job(spark: SparkSession, root: str) -> DataFrame
 
 def monthly_sales_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_sales_trend(_sales(spark, root))
+
+
+# Reference SQL (DuckDB dialect) stating each answer over the raw tables ---------------
+
+COMPLETED_SALES_SQL = "SELECT * FROM tbvendas WHERE status = 'Concluído'"
+
+TOP_SELLER_COMPLETED_SQL = f"""
+SELECT s.cdvdd, s.nmvdd FROM ({COMPLETED_SALES_SQL}) v JOIN tbvendedor s USING (cdvdd)
+GROUP BY s.cdvdd, s.nmvdd ORDER BY count(*) DESC, s.cdvdd LIMIT 1
+"""
+
+SELLER_COMMISSION_SQL = f"""
+WITH t AS (SELECT cdvdd, sum(qtd * vrunt) AS total FROM ({COMPLETED_SALES_SQL}) GROUP BY cdvdd),
+     c AS (SELECT t.cdvdd, s.nmvdd AS vendedor, t.total::DECIMAL(38,2) AS venda_total,
+                  (round(t.total * s.perccomissao, 0) / 100)::DECIMAL(38,2) AS comissao
+           FROM t JOIN tbvendedor s USING (cdvdd))
+SELECT row_number() OVER (ORDER BY comissao DESC, cdvdd)::INT AS posicao, * FROM c
+"""
+
+BEST_PRODUCT_IN_PERIOD_SQL = f"""
+SELECT cdpro, nmpro FROM ({COMPLETED_SALES_SQL})
+WHERE dtven BETWEEN DATE '2014-02-03' AND DATE '2018-02-02'
+GROUP BY cdpro, nmpro ORDER BY sum(qtd) DESC, cdpro, nmpro LIMIT 1
+"""
+
+TOP_CUSTOMER_SPEND_SQL = f"""
+SELECT cdcli, nmcli, sum(qtd * vrunt)::DECIMAL(38,2) AS gasto FROM ({COMPLETED_SALES_SQL})
+GROUP BY cdcli, nmcli ORDER BY gasto DESC, cdcli, nmcli LIMIT 1
+"""
+
+LEAST_SOLD_BY_CHANNEL_SQL = f"""
+SELECT row_number() OVER (ORDER BY q, cdpro, nmcanalvendas, nmpro)::INT AS posicao, cdpro, nmcanalvendas,
+       nmpro, q::BIGINT AS quantidade_vendas
+FROM (SELECT cdpro, nmpro, nmcanalvendas, sum(qtd) AS q FROM ({COMPLETED_SALES_SQL})
+      WHERE nmcanalvendas IN ('Ecommerce', 'Matriz') GROUP BY ALL)
+ORDER BY q, cdpro, nmcanalvendas, nmpro LIMIT 10
+"""
+
+AVG_SPEND_BY_STATE_SQL = f"""
+SELECT estado,
+       (((2 * (sum(qtd * vrunt) * 100)::HUGEINT + count(*)) // (2 * count(*))) / 100)::DECIMAL(38,2)
+           AS gastomedio
+FROM ({COMPLETED_SALES_SQL}) GROUP BY estado
+"""
+
+AVG_QTY_BY_STATE_PRODUCT_SQL = f"""
+SELECT estado, nmpro,
+       (((2 * sum(qtd)::HUGEINT * 10000 + count(*)) // (2 * count(*))) / 10000)::DOUBLE AS quantidade_media
+FROM ({COMPLETED_SALES_SQL}) GROUP BY estado, nmpro
+"""
+
+DELETED_SALE_IDS_SQL = "SELECT cdven FROM tbvendas WHERE deletado = 1"
+
+DEPENDANTS_OF_LOWEST_SELLER_SQL = f"""
+WITH t AS (SELECT cdvdd, sum(qtd * vrunt) AS venda_total FROM ({COMPLETED_SALES_SQL}) GROUP BY cdvdd),
+     m AS (SELECT * FROM t WHERE venda_total > 0 ORDER BY venda_total, cdvdd LIMIT 1)
+SELECT d.cddep, d.nmdep, d.dtnasc, m.venda_total::DECIMAL(38,2) AS venda_total
+FROM tbdependente d JOIN m USING (cdvdd)
+"""
+
+MONTHLY_SALES_TREND_SQL = f"""
+SELECT mes, n_vendas, receita, (sum(receita) OVER (ORDER BY mes))::DECIMAL(38,2) AS receita_acumulada
+FROM (SELECT date_trunc('month', dtven)::DATE AS mes, count(*) AS n_vendas,
+             sum(qtd * vrunt)::DECIMAL(38,2) AS receita
+      FROM ({COMPLETED_SALES_SQL}) GROUP BY 1)
+"""
