@@ -150,16 +150,18 @@ def audit_keys(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, Dat
 
 
 def refined_film_model(trusted: DataFrame, feeds: DataFrame, refined_root: str) -> DataFrame:
-    """Build the eight model tables, validate each key, drop repeated keys, then write."""
-    model = film_model.build_model(trusted, feeds)
+    """Build the eight model tables; validate each key, drop repeated keys, write it, and
+    let later tables read the written copy.  Returns the key audit of every table."""
     reports = []
-    for name, df in model.items():
+
+    def validate_and_write(name: str, df: DataFrame) -> DataFrame:
         keys = film_model.MODEL_KEYS[name]
-        report = validate_keys(df, name, keys)
+        reports.append(validate_keys(df, name, keys))
         clean = keep_least(df, keys, [F.struct(*[F.col(c) for c in df.columns if c not in keys])]) \
             if len(df.columns) > len(keys) else df.distinct()
-        sink_parquet(clean, refined_root, name)
-        reports.append(report)
+        return df.sparkSession.read.parquet(sink_parquet(clean, refined_root, name))
+
+    film_model.build_model(trusted, feeds, validate_and_write)
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

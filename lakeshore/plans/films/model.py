@@ -10,8 +10,9 @@ CSV rows through the CSV id, API rows through the API id.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -274,21 +275,33 @@ def fact_film(feeds: DataFrame, films: DataFrame, directors: DataFrame, dates: D
         orcamento.alias("orcamento"), receita.alias("receita"), (receita - orcamento).alias("lucro"))
 
 
-def build_model(trusted: DataFrame, feeds: DataFrame) -> dict[str, DataFrame]:
-    """The eight refined tables, keyed by their published names."""
-    films = dim_film(trusted, feeds)
-    genres = dim_genre(trusted)
-    directors = dim_director(feeds)
-    artists = dim_artist(trusted, feeds)
-    dates = dim_date(trusted, feeds)
+def persist_table(name: str, df: DataFrame) -> DataFrame:
+    """Default materialization: keep a table in memory or on local disk for reuse."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def build_model(trusted: DataFrame, feeds: DataFrame,
+                keep: Callable[[str, DataFrame], DataFrame] = persist_table) -> dict[str, DataFrame]:
+    """The eight refined tables, keyed by their published names.
+
+    Each dimension is materialized once through ``keep`` before the facts and
+    the bridge read it: persisted for a single query, or written to the
+    refined zone and read back by the pipeline, so no dimension is recomputed
+    for every table that uses it.
+    """
+    films = keep("dim_filme", dim_film(trusted, feeds))
+    genres = keep("dim_genero", dim_genre(trusted))
+    directors = keep("dim_diretor", dim_director(feeds))
+    artists = keep("dim_artista", dim_artist(trusted, feeds))
+    dates = keep("dim_data", dim_date(trusted, feeds))
     bridge = bridge_film_genre(trusted).join(
         films.filter(F.col("id_filme_movies").isNotNull()).select("id_filme_movies", "sk_filme"),
         "id_filme_movies").join(genres, "nome_genero").select("sk_filme", "sk_genero").distinct()
     return {
         "dim_filme": films, "dim_data": dates, "dim_diretor": directors, "dim_artista": artists,
-        "dim_genero": genres, "ponte_filme_genero": bridge,
-        "fato_participacao": fact_participation(trusted, feeds, films, artists),
-        "fato_filme": fact_film(feeds, films, directors, dates),
+        "dim_genero": genres, "ponte_filme_genero": keep("ponte_filme_genero", bridge),
+        "fato_participacao": keep("fato_participacao", fact_participation(trusted, feeds, films, artists)),
+        "fato_filme": keep("fato_filme", fact_film(feeds, films, directors, dates)),
     }
 
 
@@ -344,8 +357,10 @@ def coverage_report(model: dict[str, DataFrame]) -> DataFrame:
 def model_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     from lakeshore.plans.films.feeds import trusted_feeds
     from lakeshore.sources.tables import read_table
-    return (trusted_movies(read_table(spark, root, "movie_credits")),
-            trusted_feeds(read_table(spark, root, "feed_documents")))
+    movies = trusted_movies(read_table(spark, root, "movie_credits"))
+    feed_rows = trusted_feeds(read_table(spark, root, "feed_documents"))
+    # Every model table reads both inputs; keep them instead of re-parsing per table.
+    return (movies.persist(StorageLevel.MEMORY_AND_DISK), feed_rows.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def validate_model(model: dict[str, DataFrame]) -> DataFrame:
@@ -398,11 +413,15 @@ def dim_film_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_participation_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_model(*model_inputs(spark, root))["fato_participacao"]
+    trusted, feeds = model_inputs(spark, root)
+    films = persist_table("dim_filme", dim_film(trusted, feeds))
+    return fact_participation(trusted, feeds, films, dim_artist(trusted, feeds))
 
 
 def fact_film_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_model(*model_inputs(spark, root))["fato_filme"]
+    trusted, feeds = model_inputs(spark, root)
+    films = persist_table("dim_filme", dim_film(trusted, feeds))
+    return fact_film(feeds, films, dim_director(feeds), dim_date(trusted, feeds))
 
 
 def analysis_view_job(spark: SparkSession, root: str) -> DataFrame:
