@@ -21,9 +21,15 @@ TITLE_PUNCTUATION = "'\":;,.!?-"
 _WORD_CHAR = r"[\p{L}\p{Nd}]"
 
 
+# Characters treated as white space when stripping text ends: ASCII and Unicode spaces.
+WHITESPACE = (" \t\n\r\f\u000b\u001c\u001d\u001e\u001f\u0085\u00a0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_py(c: Column) -> Column:
-    """Remove leading and trailing white space of every kind (Spark's trim leaves tabs)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of every kind (plain ``trim`` removes only spaces)."""
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column) -> Column:
@@ -71,6 +77,15 @@ def word_tokens(text: Column) -> Column:
     deleted; text is lower-cased and split at single spaces (and line ends).
     Empty and all-digit tokens are removed.
     """
-    kept = F.regexp_replace(strip_markup(text), r"(?U)[^a-zA-Z0-9\x{00C0}-\x{00FA}\s]", "")
-    tokens = F.split(F.lower(kept), "[ \n]")
-    return F.filter(tokens, lambda t: (F.length(t) > 0) & ~t.rlike("^[0-9]+$"))
+    return F.filter(word_pieces(text), is_word)
+
+
+def word_pieces(text: Column) -> Column:
+    """Markup-stripped, filtered, lower-cased text split at single spaces and line ends."""
+    kept = F.regexp_replace(strip_markup(text), r"(?U)[^a-zA-Z0-9\x{00C0}-\x{00FA}\s]+", "")
+    return F.split(F.lower(kept), "[ \n]")
+
+
+def is_word(token: Column) -> Column:
+    """A piece counts as a word unless it is empty or made only of digits."""
+    return (F.length(token) > 0) & ~token.rlike("^[0-9]+$")

@@ -96,9 +96,24 @@ def _pick(df, keys, ranking, chooser) -> DataFrame:
 
 def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
                          name: str = "posicao") -> DataFrame:
-    """``name`` = 1, 2, ... inside each group following ``order``."""
-    w = Window.partitionBy(*groups).orderBy(*_cols(order))
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    """``name`` = 1, 2, ... inside each group following ``order``.
+
+    Rows are numbered globally in (group, order) order by ``number_rows``;
+    each group's first position is a partial aggregate; the difference gives
+    the position inside the group.  A group holding a large share of the rows
+    is therefore numbered across many tasks, not sorted in one.
+    """
+    keyed = [F.asc_nulls_first(g) for g in groups]
+    numbered = number_rows(df, keyed + _cols(order), "__global")
+    starts = numbered.groupBy(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)]).agg(
+        F.min("__global").alias("__start"))
+    cond = None
+    for i, g in enumerate(groups):
+        part = numbered[g].eqNullSafe(starts[f"__g{i}"])
+        cond = part if cond is None else cond & part
+    joined = numbered.join(starts, cond)
+    return joined.withColumn(name, (F.col("__global") - F.col("__start") + 1).cast("int")).select(
+        *df.columns, name)
 
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int,

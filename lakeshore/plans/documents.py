@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.text import word_tokens
+from lakeshore.functions.text import is_word, word_pieces
 from lakeshore.operators.rank import number_rows, top_k
 from lakeshore.sources.tables import read_table
 
 
 def word_count(texts: DataFrame, column: str = "text") -> DataFrame:
     """Frequency of every word token over all texts (null text gives nothing)."""
-    tokens = texts.select(F.explode(word_tokens(F.col(column))).alias("palavra"))
-    return tokens.groupBy("palavra").agg(F.count(F.lit(1)).alias("frequencia"))
+    pieces = texts.select(F.explode(word_pieces(F.col(column))).alias("palavra"))
+    return pieces.filter(is_word(F.col("palavra"))).groupBy("palavra").agg(
+        F.count(F.lit(1)).alias("frequencia"))
 
 
 def fingerprint_table(df: DataFrame, key: str, column: str) -> DataFrame:

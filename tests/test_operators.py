@@ -107,3 +107,14 @@ def test_best_n_mean_and_top_k_sum(spark):
     lengths = spark.createDataFrame([(v,) for v in [10, 8, 8, 7, 6, 4, 2, None, 12]], "n long")
     rows = top_k_sum(lengths, "n", 5).collect()
     assert sorted(r.n for r in rows) == [6, 8, 8, 10, 12] and {r.soma for r in rows} == {44}
+
+
+def test_number_within_groups_matches_brute_force(spark):
+    from lakeshore.operators.rank import number_within_groups
+    rng = random.Random(3)
+    rows = [(rng.choice([1, 1, 1, 2, 3, None]), rng.randint(0, 20), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, v int, k int")
+    got = {r.k: r.pos for r in number_within_groups(df, ["g"], [F.desc("v"), F.asc("k")], "pos").collect()}
+    for g in (1, 2, 3, None):
+        members = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
+        assert [got[r[2]] for r in members] == list(range(1, len(members) + 1))
