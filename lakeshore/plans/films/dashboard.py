@@ -258,7 +258,7 @@ def validate_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refined_film_model_job(spark: SparkSession, root: str, refined_root: str | None = None) -> DataFrame:
-    trusted, feeds = film_model.model_inputs(spark, root)
+    trusted, feeds = film_model.model_inputs(spark, root, reuse=True)
     return refined_film_model(trusted, feeds, refined_root or work_path(spark, "refined"))
 
 

@@ -111,6 +111,15 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return (spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
 
 
+def duplicate_landings(docs: DataFrame) -> DataFrame:
+    """Extract bodies landed more than once: digest, copies, first and last landing."""
+    digests = docs.select("path", "landed_at", F.sha1(F.col("body").cast("binary")).alias("sha1"))
+    return digests.groupBy("sha1").agg(
+        F.count(F.lit(1)).alias("copias"),
+        F.min_by("path", F.struct("landed_at", "path")).alias("primeiro_path"),
+        F.max_by("path", F.struct("landed_at", "path")).alias("ultimo_path")).filter(F.col("copias") > 1)
+
+
 def _entry_cols(entry: F.Column) -> list[F.Column]:
     return [entry["id"].alias("filme_id"), entry["title"].alias("filme_titulo"),
             entry["release_date"].alias("filme_data_lancamento"),
@@ -192,8 +201,21 @@ def land_raw_zone_job(spark: SparkSession, root: str, raw_root: str | None = Non
     return landing
 
 
+def duplicate_landings_job(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_landings(_docs(spark, root))
+
+
 def trusted_feeds_job(spark: SparkSession, root: str, trusted_root: str | None = None) -> DataFrame:
     """Flatten every document; also write the trusted table per dataset and landing date."""
     docs = _docs(spark, root)
     write_trusted_feeds(docs, trusted_root or work_path(spark, "trusted"))
     return trusted_feeds(docs)
+
+
+# Reference SQL (DuckDB dialect) over the raw table ------------------------------------
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT sha1(body) AS sha1, count(*) AS copias, arg_min(path, (landed_at, path)) AS primeiro_path,
+       arg_max(path, (landed_at, path)) AS ultimo_path
+FROM feed_documents GROUP BY 1 HAVING count(*) > 1
+"""

@@ -83,6 +83,25 @@ def film_title_reconcile(trusted: DataFrame, merged: DataFrame) -> DataFrame:
     return out.filter(F.col("titulo_principal").isNotNull())
 
 
+def film_ambiguous_matches(trusted: DataFrame, merged: DataFrame) -> DataFrame:
+    """Title keys and years that match more than one film on either side.
+
+    Reconciliation keeps every matching pair, so a key shared by several CSV
+    films or several API films multiplies rows; this audit lists those keys
+    with how many films each side holds.
+    """
+    left = csv_films(trusted).select(stopword_key(F.col("titulo_principal")).alias("chave"),
+                                     F.col("ano_lancamento").alias("ano"), "id_filme_movies")
+    right = merged.select(stopword_key(F.col("titulo")).alias("chave"), "ano", "filme_id")
+    csv_counts = left.filter(F.col("chave").isNotNull() & F.col("ano").isNotNull()).groupBy("chave", "ano").agg(
+        F.countDistinct("id_filme_movies").alias("n_csv"))
+    api_counts = right.filter(F.col("chave").isNotNull() & F.col("ano").isNotNull()).groupBy("chave", "ano").agg(
+        F.countDistinct("filme_id").alias("n_api"))
+    both = csv_counts.join(api_counts, ["chave", "ano"])
+    return both.filter((F.col("n_csv") > 1) | (F.col("n_api") > 1)).select(
+        "chave", F.col("ano").cast("int").alias("ano"), "n_csv", "n_api")
+
+
 def film_match_flags(trusted: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per CSV film, whether each API feed holds a film with the same simple key and year."""
     films = trusted.select(csv_film_id(F.col("id_filme")).alias("id_filme_movies"), "ano_lancamento",
@@ -354,12 +373,14 @@ def coverage_report(model: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def model_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def model_inputs(spark: SparkSession, root: str, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Trusted movie rows and trusted feed rows; kept for reuse when many tables read them."""
     from lakeshore.plans.films.feeds import trusted_feeds
     from lakeshore.sources.tables import read_table
     movies = trusted_movies(read_table(spark, root, "movie_credits"))
     feed_rows = trusted_feeds(read_table(spark, root, "feed_documents"))
-    # Every model table reads both inputs; keep them instead of re-parsing per table.
+    if not reuse:
+        return movies, feed_rows
     return (movies.persist(StorageLevel.MEMORY_AND_DISK), feed_rows.persist(StorageLevel.MEMORY_AND_DISK))
 
 
@@ -383,6 +404,11 @@ def film_title_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     return film_title_reconcile(trusted, feed_film_merge(feeds))
 
 
+def film_ambiguous_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    trusted, feeds = model_inputs(spark, root)
+    return film_ambiguous_matches(trusted, feed_film_merge(feeds))
+
+
 def film_match_flags_job(spark: SparkSession, root: str) -> DataFrame:
     trusted, feeds = model_inputs(spark, root)
     return film_match_flags(trusted, feeds)
@@ -425,8 +451,8 @@ def fact_film_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analysis_view_job(spark: SparkSession, root: str) -> DataFrame:
-    return analysis_view(build_model(*model_inputs(spark, root)))
+    return analysis_view(build_model(*model_inputs(spark, root, reuse=True)))
 
 
 def coverage_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return coverage_report(build_model(*model_inputs(spark, root)))
+    return coverage_report(build_model(*model_inputs(spark, root, reuse=True)))

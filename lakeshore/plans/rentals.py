@@ -111,6 +111,13 @@ def rental_fact(log: DataFrame) -> DataFrame:
         F.date_trunc("hour", as_timestamp_ntz(ret)).cast("timestamp_ntz").alias("tempoEntrega"))
 
 
+def rental_returns_before_pickup(fact: DataFrame) -> DataFrame:
+    """Rentals whose repaired return date precedes the pick-up date, with the gap in days."""
+    return fact.filter(F.col("dataEntrega") < F.col("dataLocacao")).select(
+        "idLocacao", "idCliente", "dataLocacao", "dataEntrega",
+        F.datediff("dataEntrega", "dataLocacao").alias("dias"))
+
+
 def rental_revenue_by_month(fact: DataFrame) -> DataFrame:
     monthly = fact.filter(F.col("dataLocacao").isNotNull()).groupBy(
         F.trunc("dataLocacao", "month").alias("mes")).agg(
@@ -200,6 +207,10 @@ def rental_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_revenue_by_month(rental_fact(_log(spark, root)))
 
 
+def rental_returns_before_pickup_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_returns_before_pickup(rental_fact(_log(spark, root)))
+
+
 def rental_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_constraints(_log(spark, root))
 
@@ -296,3 +307,8 @@ UNION ALL SELECT 'fd_carro', (SELECT count(*) FROM (SELECT idCarro FROM (SELECT
 UNION ALL SELECT 'fd_vendedor', (SELECT count(*) FROM (SELECT idVendedor FROM (SELECT DISTINCT idVendedor,
         nomeVendedor, sexoVendedor, estadoVendedor FROM r) GROUP BY idVendedor HAVING count(*) > 1))
 """
+
+RENTAL_RETURNS_BEFORE_PICKUP_SQL = f"""
+SELECT idLocacao, idCliente, dataLocacao, dataEntrega, datediff('day', dataLocacao, dataEntrega) AS dias
+FROM ({RENTAL_FACT_SQL}) WHERE dataEntrega < dataLocacao
+"""
