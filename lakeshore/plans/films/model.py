@@ -431,21 +431,21 @@ def dim_date_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_artist_job(spark: SparkSession, root: str) -> DataFrame:
-    return dim_artist(*model_inputs(spark, root))
+    return dim_artist(*model_inputs(spark, root, reuse=True))
 
 
 def dim_film_job(spark: SparkSession, root: str) -> DataFrame:
-    return dim_film(*model_inputs(spark, root))
+    return dim_film(*model_inputs(spark, root, reuse=True))
 
 
 def fact_participation_job(spark: SparkSession, root: str) -> DataFrame:
-    trusted, feeds = model_inputs(spark, root)
+    trusted, feeds = model_inputs(spark, root, reuse=True)
     films = persist_table("dim_filme", dim_film(trusted, feeds))
     return fact_participation(trusted, feeds, films, dim_artist(trusted, feeds))
 
 
 def fact_film_job(spark: SparkSession, root: str) -> DataFrame:
-    trusted, feeds = model_inputs(spark, root)
+    trusted, feeds = model_inputs(spark, root, reuse=True)
     films = persist_table("dim_filme", dim_film(trusted, feeds))
     return fact_film(feeds, films, dim_director(feeds), dim_date(trusted, feeds))
 
