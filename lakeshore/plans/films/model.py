@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import date_key, decade_of, month_name_pt, parse_iso_date
 from lakeshore.functions.text import alnum_key, stopword_key, strip_py
+from lakeshore.operators.clean import explode_delimited
 from lakeshore.operators.quality import validate_keys
 from lakeshore.operators.rank import dense_keys, keep_least
 from lakeshore.plans.films.feeds import KNOWN_DATASETS, feeds_of
@@ -117,10 +118,8 @@ def film_match_flags(trusted: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def split_genres(trusted: DataFrame) -> DataFrame:
-    pieces = trusted.select(csv_film_id(F.col("id_filme")).alias("id_filme_movies"),
-                            F.explode(F.split("genero", ",")).alias("g"))
-    return pieces.select("id_filme_movies", strip_py(F.col("g")).alias("nome_genero")).filter(
-        F.length("nome_genero") > 0)
+    films = trusted.select(csv_film_id(F.col("id_filme")).alias("id_filme_movies"), "genero")
+    return explode_delimited(films, "genero", ",", "nome_genero")
 
 
 def dim_genre(trusted: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.functions.numbers import whole_number
 from lakeshore.functions.text import strip_py
+from lakeshore.operators.clean import apply_null_policy, coerce_types, project_rename
 from lakeshore.session import work_path
 from lakeshore.sources.sinks import sink_parquet_dated
 from lakeshore.sources.tables import read_table
@@ -53,19 +53,13 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def null_markers(c: F.Column) -> F.Column:
-    """Null for ``\\N`` or text empty after trimming; other text unchanged."""
-    stripped = strip_py(c)
-    return F.when((stripped == NULL_MARKER) | (F.length(stripped) == 0), None).otherwise(c)
-
-
 def trusted_movies(raw: DataFrame) -> DataFrame:
-    cleaned = raw.select(*[null_markers(F.col(c)).alias(RENAMES.get(c, c)) for c in RAW_COLUMNS])
-    typed = cleaned.withColumns({c: whole_number(F.col(c)) for c in WHOLE_NUMBER_COLUMNS}).withColumn(
-        "nota_media", F.trim(F.col("nota_media")).try_cast("double"))
-    kept = typed.filter(F.col("ano_lancamento").isNotNull())
-    filled = kept.fillna(DEFAULTS)
-    return filled.distinct()
+    """Null markers, renames, whole-number and rating casts, required year, defaults, no repeats."""
+    renamed = project_rename(raw.select(*RAW_COLUMNS), RENAMES)
+    cleaned = apply_null_policy(renamed, markers=[NULL_MARKER], text_columns=renamed.columns)
+    typed = coerce_types(cleaned, {**{c: "whole" for c in WHOLE_NUMBER_COLUMNS}, "nota_media": "double"},
+                         drop_invalid=["ano_lancamento"])
+    return apply_null_policy(typed, defaults=DEFAULTS).distinct()
 
 
 def artist_known_titles(raw: DataFrame) -> DataFrame:

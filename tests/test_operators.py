@@ -118,3 +118,21 @@ def test_number_within_groups_matches_brute_force(spark):
     for g in (1, 2, 3, None):
         members = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
         assert [got[r[2]] for r in members] == list(range(1, len(members) + 1))
+
+
+def test_cleaning_operators(spark):
+    from lakeshore.operators.clean import (apply_null_policy, coerce_types, explode_delimited,
+                                           project_rename, union_distinct)
+    raw = spark.createDataFrame([("1", " Drama, Horror ,,", "\\N", "9.0"), ("2", "", "x", "7.5"),
+                                 ("\\N", "Comedy", "y", "n/a")], "idText string, g string, note string, n string")
+    renamed = project_rename(raw, {"idText": "id"}, drop=["note"])
+    assert renamed.columns == ["id", "g", "n"]
+    cleaned = apply_null_policy(renamed, required=["id"], markers=["\\N"], text_columns=["id", "g"])
+    typed = coerce_types(cleaned, {"id": "int", "n": "whole"})
+    got = sorted(tuple(r) for r in typed.collect())
+    assert got == [(1, " Drama, Horror ,,", 9), (2, None, None)]
+    genres = explode_delimited(typed, "g", ",", "genre").collect()
+    assert sorted((r.id, r.genre) for r in genres) == [(1, "Drama"), (1, "Horror")]
+    a = spark.createDataFrame([(1,), (2,)], "x int")
+    b = spark.createDataFrame([(2,), (3,), (3,)], "x int")
+    assert sorted(r.x for r in union_distinct([a, b]).collect()) == [1, 2, 3]
