@@ -120,6 +120,14 @@ def duplicate_landings(docs: DataFrame) -> DataFrame:
         F.max_by("path", F.struct("landed_at", "path")).alias("ultimo_path")).filter(F.col("copias") > 1)
 
 
+def late_landings(docs: DataFrame) -> DataFrame:
+    """Extracts that landed on a later day than the date folder they were filed under."""
+    folder = F.to_date(F.regexp_extract("path", r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$", 1), "yyyy/MM/dd")
+    dated = docs.select("path", folder.alias("data_pasta"), F.to_date("landed_at").alias("data_chegada"))
+    return dated.filter(F.col("data_chegada") > F.col("data_pasta")).withColumn(
+        "dias_atraso", F.datediff("data_chegada", "data_pasta"))
+
+
 def _entry_cols(entry: F.Column) -> list[F.Column]:
     return [entry["id"].alias("filme_id"), entry["title"].alias("filme_titulo"),
             entry["release_date"].alias("filme_data_lancamento"),
@@ -205,6 +213,10 @@ def duplicate_landings_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_landings(_docs(spark, root))
 
 
+def late_landings_job(spark: SparkSession, root: str) -> DataFrame:
+    return late_landings(_docs(spark, root))
+
+
 def trusted_feeds_job(spark: SparkSession, root: str, trusted_root: str | None = None) -> DataFrame:
     """Flatten every document; also write the trusted table per dataset and landing date."""
     docs = _docs(spark, root)
@@ -219,3 +231,12 @@ SELECT sha1(body) AS sha1, count(*) AS copias, arg_min(path, (landed_at, path))
        arg_max(path, (landed_at, path)) AS ultimo_path
 FROM feed_documents GROUP BY 1 HAVING count(*) > 1
 """
+
+LATE_LANDINGS_SQL = """
+SELECT path, data_pasta, data_chegada, datediff('day', data_pasta, data_chegada) AS dias_atraso
+FROM (SELECT path, try_strptime(regexp_extract(path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1),
+                                '%Y/%m/%d')::DATE AS data_pasta,
+             landed_at::DATE AS data_chegada
+      FROM feed_documents)
+WHERE data_chegada > data_pasta
+"""

@@ -126,6 +126,21 @@ def rental_revenue_by_month(fact: DataFrame) -> DataFrame:
     return with_running_total(monthly, "mes", "faturamento", "faturamento_acumulado")
 
 
+def customer_spelling_variants(log: DataFrame) -> DataFrame:
+    """Customers whose name or city is written differently across their rentals.
+
+    Counts the distinct spellings of each and the rentals involved, so the
+    customer dimension's choice (the earliest rental's spelling) can be
+    reviewed.
+    """
+    rentals = one_row_per_rental(log)
+    per_customer = rentals.groupBy("idCliente").agg(
+        F.countDistinct("nomeCliente").alias("grafias_nome"),
+        F.countDistinct("cidadeCliente").alias("grafias_cidade"),
+        F.count(F.lit(1)).alias("locacoes"))
+    return per_customer.filter((F.col("grafias_nome") > 1) | (F.col("grafias_cidade") > 1))
+
+
 def rental_constraints(log: DataFrame) -> DataFrame:
     """Violations of the rental model's rules over every physical row of the log."""
     dated = log.withColumns({
@@ -211,6 +226,10 @@ def rental_returns_before_pickup_job(spark: SparkSession, root: str) -> DataFram
     return rental_returns_before_pickup(rental_fact(_log(spark, root)))
 
 
+def customer_spelling_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_spelling_variants(_log(spark, root))
+
+
 def rental_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_constraints(_log(spark, root))
 
@@ -312,3 +331,10 @@ RENTAL_RETURNS_BEFORE_PICKUP_SQL = f"""
 SELECT idLocacao, idCliente, dataLocacao, dataEntrega, datediff('day', dataLocacao, dataEntrega) AS dias
 FROM ({RENTAL_FACT_SQL}) WHERE dataEntrega < dataLocacao
 """
+
+CUSTOMER_SPELLING_VARIANTS_SQL = """
+SELECT idCliente, count(DISTINCT nomeCliente) AS grafias_nome, count(DISTINCT cidadeCliente) AS grafias_cidade,
+       count(*) AS locacoes
+FROM (SELECT DISTINCT * FROM rental_log) GROUP BY idCliente
+HAVING count(DISTINCT nomeCliente) > 1 OR count(DISTINCT cidadeCliente) > 1
+"""

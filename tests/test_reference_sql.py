@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakeshore.plans import documents, library, rentals, sales
+from lakeshore.plans.films import feeds
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -44,6 +45,10 @@ CASES = [
     (rentals.rental_fact_job, rentals.RENTAL_FACT_SQL),
     (rentals.rental_revenue_by_month_job, rentals.RENTAL_REVENUE_BY_MONTH_SQL),
     (rentals.rental_constraints_job, rentals.RENTAL_CONSTRAINTS_SQL),
+    (rentals.rental_returns_before_pickup_job, rentals.RENTAL_RETURNS_BEFORE_PICKUP_SQL),
+    (rentals.customer_spelling_variants_job, rentals.CUSTOMER_SPELLING_VARIANTS_SQL),
+    (feeds.duplicate_landings_job, feeds.DUPLICATE_LANDINGS_SQL),
+    (feeds.late_landings_job, feeds.LATE_LANDINGS_SQL),
 ]
 
 
