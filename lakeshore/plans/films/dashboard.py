@@ -144,9 +144,11 @@ def audit_keys(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, Dat
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    for row in out.collect():
+    rows = out.collect()
+    for row in rows:
         log.info("key audit %s", row.asDict())
-    return out, deduped
+    # The audit holds one row per audited table; hand on the rows already computed.
+    return spark.createDataFrame(rows, out.schema), deduped
 
 
 def refined_film_model(trusted: DataFrame, feeds: DataFrame, refined_root: str) -> DataFrame:
