@@ -44,14 +44,8 @@ def exact_ratio(num: Column, den: Column, out_scale: int) -> Column:
     return F.when(d != 0, value.cast(f"decimal(38,{out_scale})"))
 
 
-def round_half_up(value: Column, scale: int) -> Column:
-    """Round a decimal or double half away from zero; doubles go through their decimal text."""
-    return F.round(value, scale)
 
 
-def to_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:
-    """Parse number text exactly; anything unparsable gives null."""
-    return F.trim(text).try_cast(f"decimal({precision},{scale})")
 
 
 def whole_number(text: Column, type_name: str = "int") -> Column:

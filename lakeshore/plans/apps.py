@@ -7,8 +7,6 @@ reviews with ``try_cast`` so bad text becomes null instead of failing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +101,3 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 def content_rating_counts(apps: DataFrame) -> DataFrame:
     return value_counts(apps, "content_rating")
-
-
-def raw_columns(df: DataFrame, names: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    return df.select(*names)

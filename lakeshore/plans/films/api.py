@@ -25,10 +25,6 @@ HORROR = 27
 THRILLER = 53
 MYSTERY = 9648
 
-# Cohort names in the order the analyses present them.
-COHORTS = ("anos_80", "anos_2020", "terror_pg13", "terror_r", "adaptacoes", "originais",
-           "terror_psicologico", "terror_psicologico_misterio")
-
 # Pairs of contrasting cohorts compared by the delta report (base, other).
 COHORT_PAIRS = (("anos_80", "anos_2020"), ("terror_pg13", "terror_r"),
                 ("originais", "adaptacoes"), ("terror_psicologico", "terror_psicologico_misterio"))

@@ -8,8 +8,6 @@ malformed, partial or error document simply yields no rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,8 +189,6 @@ def feeds_of(feeds: DataFrame, *datasets: str) -> DataFrame:
     return feeds.filter(F.col("dataset").isin(*datasets))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 # Jobs over a folder of tables ------------------------------------------------------------

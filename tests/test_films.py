@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from lakeshore.plans.films import api, dashboard, feeds, model, movies
 
 LANDED = dt.datetime(2024, 5, 3, 10, 0, 0)

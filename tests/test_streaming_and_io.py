@@ -118,3 +118,21 @@ def test_sample_from_pool_laws(spark):
     assert sample.select("id").distinct().count() == n
     assert sample.exceptAll(sample_from_pool(spark, pool, "nome", n, seed=7)).count() == 0
     assert sample.exceptAll(sample_from_pool(spark, pool, "nome", n, seed=8)).count() > 0
+
+
+def test_text_and_routed_readers(spark, scratch):
+    from lakeshore.sources.files import scan_route_by_file, scan_text
+    lines = os.path.join(scratch, "lines.txt")
+    with open(lines, "w", encoding="utf-8") as out:
+        out.write("um\ndois\n\ntrês\n")
+    assert [r.value for r in scan_text(spark, lines).collect()] == ["um", "dois", "", "três"]
+    folder = os.path.join(scratch, "routed")
+    os.makedirs(folder)
+    for name, rows in (("orders_open.json", [{"id": 1}, {"id": 2}]), ("orders_done.json", [{"id": 3}])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+            json.dump(rows, out, indent=2)
+    from pyspark.sql import types as T
+    routed = scan_route_by_file(spark, folder, {"open": "_open", "done": "_done"},
+                                T.StructType([T.StructField("id", T.LongType())]))
+    assert sorted(r.id for r in routed["open"].collect()) == [1, 2]
+    assert [r.id for r in routed["done"].collect()] == [3]
