@@ -3,7 +3,8 @@
 Global numbering never runs on a single partition: rows are range-partitioned
 by the ordering, the partitioned data is checkpointed (so a retried task sees
 the same partition boundaries), each partition is counted, and the counts'
-running sum gives every partition its offset.  Only the per-partition counts,
+running sum gives every partition its offset.  The input is kept only while
+it is sampled for the range boundaries and checkpointed.  Only the per-partition counts,
 one row per partition, meet in one place.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +35,12 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posic
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # Range partitioning samples its input in a job of its own; keep the input
+    # while it is sampled and checkpointed so it is computed once, then release it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     ranged = ranged.checkpoint(eager=True)
+    source.unpersist()
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
