@@ -307,3 +307,61 @@ def cohort_extract_job(spark: SparkSession, root: str, raw_root: str | None = No
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating each answer over the raw tables ---------------
+
+LATEST_FILMS_SQL = """
+SELECT * FROM api_films QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+"""
+
+_ISO_DATE_SQL = ("CASE WHEN regexp_full_match(trim(release_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                 "THEN try_strptime(trim(release_date), '%Y-%m-%d')::DATE END")
+
+FILM_CERTIFICATE_CLASS_SQL = f"""
+SELECT id, certification,
+       CASE WHEN certification = 'terror_pg13' THEN 'PG-13' WHEN certification = 'terror_r' THEN 'R'
+            WHEN lower(certification) LIKE '%pg%' THEN 'PG-13' WHEN lower(certification) LIKE '%r%' THEN 'R'
+            WHEN lower(certification) LIKE '%g%' THEN 'G' ELSE 'Não Classificado' END
+           AS classificacao_indicativa
+FROM ({LATEST_FILMS_SQL})
+"""
+
+BEST_FILM_RECORD_SQL = """
+SELECT * FROM api_films
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY vote_count DESC, vote_average DESC, revenue DESC,
+                                                    fetched_at DESC) = 1
+"""
+
+FEMALE_LEAD_FILMS_SQL = f"""
+WITH lead AS (SELECT film_id, name, gender FROM api_credits WHERE department = 'Acting'
+              QUALIFY row_number() OVER (PARTITION BY film_id
+                                         ORDER BY billing_order NULLS LAST, person_id, credit_id) = 1)
+SELECT f.id AS film_id, f.title, {_ISO_DATE_SQL} AS release_date, f.vote_average, f.vote_count,
+       lead.name AS nome_protagonista
+FROM ({LATEST_FILMS_SQL}) f JOIN lead ON lead.film_id = f.id WHERE lead.gender = 1
+"""
+
+FILTER_COHORTS_SQL = f"""
+WITH f AS (SELECT id AS film_id, title, {_ISO_DATE_SQL} AS release_date, vote_average, vote_count,
+                  list_contains(genre_ids, 27) AS horror, list_contains(genre_ids, 9648) AS mystery,
+                  coalesce(list_contains(keywords, 'based on novel or book'), false) AS novel_kw,
+                  coalesce(list_contains(keywords, 'psychological'), false) AS psych, certification,
+                  id IN (SELECT film_id FROM api_credits WHERE job = 'Novel') AS novel
+           FROM ({LATEST_FILMS_SQL}))
+SELECT 'anos_80' AS cohort, film_id, title, release_date, vote_average, vote_count FROM f
+  WHERE horror AND release_date BETWEEN DATE '1980-01-01' AND DATE '1989-12-31'
+UNION ALL SELECT 'anos_2020', film_id, title, release_date, vote_average, vote_count FROM f
+  WHERE horror AND release_date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'
+UNION ALL SELECT 'terror_pg13', film_id, title, release_date, vote_average, vote_count FROM f
+  WHERE horror AND certification = 'PG-13'
+UNION ALL SELECT 'terror_r', film_id, title, release_date, vote_average, vote_count FROM f
+  WHERE horror AND certification = 'R'
+UNION ALL SELECT 'adaptacoes', film_id, title, release_date, vote_average, vote_count FROM f WHERE novel
+UNION ALL SELECT 'originais', film_id, title, release_date, vote_average, vote_count FROM f
+  WHERE horror AND NOT novel_kw AND NOT novel
+UNION ALL SELECT 'terror_psicologico', film_id, title, release_date, vote_average, vote_count FROM f
+  WHERE horror AND psych
+UNION ALL SELECT 'terror_psicologico_misterio', film_id, title, release_date, vote_average, vote_count FROM f
+  WHERE horror AND psych AND mystery
+"""

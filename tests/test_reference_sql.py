@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakeshore.plans import documents, library, rentals, sales
-from lakeshore.plans.films import feeds
+from lakeshore.plans.films import api, feeds
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -49,6 +49,10 @@ CASES = [
     (rentals.customer_spelling_variants_job, rentals.CUSTOMER_SPELLING_VARIANTS_SQL),
     (feeds.duplicate_landings_job, feeds.DUPLICATE_LANDINGS_SQL),
     (feeds.late_landings_job, feeds.LATE_LANDINGS_SQL),
+    (api.film_certificate_class_job, api.FILM_CERTIFICATE_CLASS_SQL),
+    (api.best_film_record_job, api.BEST_FILM_RECORD_SQL),
+    (api.female_lead_films_job, api.FEMALE_LEAD_FILMS_SQL),
+    (api.filter_cohorts_job, api.FILTER_COHORTS_SQL),
 ]
 
 
