@@ -365,3 +365,39 @@ UNION ALL SELECT 'terror_psicologico', film_id, title, release_date, vote_averag
 UNION ALL SELECT 'terror_psicologico_misterio', film_id, title, release_date, vote_average, vote_count FROM f
   WHERE horror AND psych AND mystery
 """
+
+HORROR_FILMOGRAPHY_ROI_SQL = f"""
+WITH f AS ({LATEST_FILMS_SQL}),
+     c AS (SELECT * FROM api_credits WHERE department = 'Acting'
+           QUALIFY row_number() OVER (PARTITION BY person_id, film_id
+                                      ORDER BY billing_order NULLS LAST, credit_id) = 1)
+SELECT c.person_id, c.name, f.id AS film_id, f.title, {_ISO_DATE_SQL} AS release_date, f.vote_average,
+       f.vote_count, c.character, f.revenue, f.budget, f.runtime,
+       CASE WHEN f.budget > 0 AND f.revenue > 0 THEN
+            sign(f.revenue - f.budget) * ((2 * abs(f.revenue - f.budget)::HUGEINT * 10000 + f.budget)
+                                          // (2 * f.budget)) / 100.0 END AS roi
+FROM c JOIN f ON c.film_id = f.id WHERE list_contains(f.genre_ids, 27)
+"""
+
+DIRECTOR_THRILLER_FILMS_SQL = f"""
+WITH f AS (SELECT *, {_ISO_DATE_SQL} AS rd FROM ({LATEST_FILMS_SQL})),
+     q AS (SELECT c.person_id, c.film_id, c.credit_id, c.name FROM api_credits c JOIN f ON c.film_id = f.id
+           WHERE c.job = 'Director' AND (list_contains(f.genre_ids, 53) OR list_contains(f.genre_ids, 9648))
+             AND f.rd IS NOT NULL),
+     n AS (SELECT person_id, arg_min(name, credit_id) AS name FROM q GROUP BY person_id),
+     p AS (SELECT DISTINCT person_id, film_id FROM q)
+SELECT p.person_id, n.name, f.id AS film_id, f.title, f.rd AS release_date, f.vote_average, f.vote_count,
+       f.genre_ids, row_number() OVER (PARTITION BY p.person_id ORDER BY f.rd DESC, f.id)::INT AS posicao
+FROM p JOIN n USING (person_id) JOIN f ON f.id = p.film_id
+"""
+
+COHORT_STATS_SQL = f"""
+WITH c AS (SELECT * FROM ({FILTER_COHORTS_SQL})
+           WHERE cohort NOT IN ('anos_80', 'anos_2020')
+              OR film_id IN (SELECT film_id FROM ({FEMALE_LEAD_FILMS_SQL})))
+SELECT cohort, count(*) AS quantidade_filmes,
+       ((2 * sum(round(coalesce(vote_average, 0) * 1000000)::HUGEINT) + count(*) * 1000)
+        // (2 * count(*) * 1000)) / 1000.0 AS nota_media,
+       sum(vote_count)::BIGINT AS total_votos
+FROM c GROUP BY cohort
+"""

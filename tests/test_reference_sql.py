@@ -53,6 +53,9 @@ CASES = [
     (api.best_film_record_job, api.BEST_FILM_RECORD_SQL),
     (api.female_lead_films_job, api.FEMALE_LEAD_FILMS_SQL),
     (api.filter_cohorts_job, api.FILTER_COHORTS_SQL),
+    (api.horror_filmography_roi_job, api.HORROR_FILMOGRAPHY_ROI_SQL),
+    (api.director_thriller_films_job, api.DIRECTOR_THRILLER_FILMS_SQL),
+    (api.cohort_stats_job, api.COHORT_STATS_SQL),
 ]
 
 
