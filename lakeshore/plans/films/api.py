@@ -401,3 +401,19 @@ SELECT cohort, count(*) AS quantidade_filmes,
        sum(vote_count)::BIGINT AS total_votos
 FROM c GROUP BY cohort
 """
+
+CAREER_SUMMARY_SQL = f"""
+WITH r AS ({HORROR_FILMOGRAPHY_ROI_SQL}),
+     s AS (SELECT person_id, min(name) AS name, count(*) AS quantidade_filmes,
+                  sum(round(vote_average * 1000000)::HUGEINT)
+                      FILTER (WHERE vote_average IS NOT NULL AND vote_average <> 0) AS rs,
+                  count(*) FILTER (WHERE vote_average IS NOT NULL AND vote_average <> 0) AS rn,
+                  sum(revenue)::BIGINT AS total_bilheteria, sum(budget)::BIGINT AS total_orcamento,
+                  arg_max(title, (vote_count, -film_id)) FILTER (WHERE vote_count > 0) AS popular
+           FROM r GROUP BY person_id)
+SELECT person_id, name, quantidade_filmes,
+       CASE WHEN rn > 0 THEN ((2 * rs + rn * 10000) // (2 * rn * 10000)) / 100.0 ELSE 0.0 END AS nota_media,
+       total_bilheteria, total_orcamento, total_bilheteria - total_orcamento AS lucro_total,
+       coalesce(popular, 'N/A') AS filme_mais_popular
+FROM s
+"""

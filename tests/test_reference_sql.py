@@ -56,6 +56,7 @@ CASES = [
     (api.horror_filmography_roi_job, api.HORROR_FILMOGRAPHY_ROI_SQL),
     (api.director_thriller_films_job, api.DIRECTOR_THRILLER_FILMS_SQL),
     (api.cohort_stats_job, api.COHORT_STATS_SQL),
+    (api.career_summary_job, api.CAREER_SUMMARY_SQL),
 ]
 
 
