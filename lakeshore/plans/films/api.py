@@ -417,3 +417,16 @@ SELECT person_id, name, quantidade_filmes,
        coalesce(popular, 'N/A') AS filme_mais_popular
 FROM s
 """
+
+COHORT_DELTA_SQL = f"""
+WITH s AS ({COHORT_STATS_SQL}),
+     p(base, other) AS (VALUES ('anos_80', 'anos_2020'), ('terror_pg13', 'terror_r'),
+                               ('originais', 'adaptacoes'), ('terror_psicologico', 'terror_psicologico_misterio')),
+     j AS (SELECT p.base, p.other, coalesce(b.quantidade_filmes, 0) AS bq, coalesce(o.quantidade_filmes, 0) AS oq,
+                  coalesce(b.nota_media, 0)::DECIMAL(20,3) AS bm, coalesce(o.nota_media, 0)::DECIMAL(20,3) AS om
+           FROM p LEFT JOIN s b ON b.cohort = p.base LEFT JOIN s o ON o.cohort = p.other)
+SELECT base, other, oq - bq AS diferenca_quantidade, (om - bm)::DOUBLE AS diferenca_nota_media,
+       CASE WHEN bq = 0 THEN 0.0
+            ELSE sign(oq - bq) * ((2 * abs(oq - bq) * 10000 + bq) // (2 * bq)) / 100.0 END AS aumento_percentual
+FROM j
+"""

@@ -57,6 +57,7 @@ CASES = [
     (api.director_thriller_films_job, api.DIRECTOR_THRILLER_FILMS_SQL),
     (api.cohort_stats_job, api.COHORT_STATS_SQL),
     (api.career_summary_job, api.CAREER_SUMMARY_SQL),
+    (api.cohort_delta_job, api.COHORT_DELTA_SQL),
 ]
 
 
