@@ -32,7 +32,7 @@ from lakeshore.llm.frames import hold, parts_for, read, text_bytes
 #: Length of the string that the first digit hashes.
 GRAM = 20
 #: Bytes hashed at a time, bytes of text whose items are settled together, and bytes of text for each part.
-SLICE, BATCH, PART = 1 << 21, 1 << 25, 1 << 24
+SLICE, BATCH, PART = 1 << 20, 1 << 25, 1 << 24
 LONGEST_RUN = 255
 
 PACKED = "gone boolean, part int, n int, items binary"
@@ -175,11 +175,14 @@ def _first_digits(data: np.ndarray, ends: np.ndarray, docs: np.ndarray, width: i
     owner = np.searchsorted(ends, start, side="right")
     begins = np.append(0, ends[:-1])
     return {"key": key, "rest": rest & ~np.uint64(0xFFFFFF), "doc": docs[owner], "start": start - begins[owner],
-            "count": count}
+            "count": count.astype(np.uint16)}
 
 
 def _merge(found: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    return {f: np.concatenate([x[f] for x in found]) for f in FIELDS}
+    """All items in one set of arrays; empties the list, so that they are in memory once."""
+    merged = {f: np.concatenate([x.pop(f) for x in found]) for f in FIELDS}
+    found.clear()
+    return merged
 
 
 def _table(rows: Iterator[dict]) -> pa.Table:
@@ -194,9 +197,10 @@ def repeated_spans(docs: DataFrame, width: int, parts: int) -> DataFrame:
             data, ends = _joined(batch["text"])
             found.append(_first_digits(data, ends, batch["doc_id"].to_numpy(zero_copy_only=False), width))
             size += len(data)
+            del data, ends
             if size >= BATCH:
                 yield from _table(_send(_merge(found), parts)).to_batches(16)
-                found, size = [], 0
+                size = 0
         if found:
             yield from _table(_send(_merge(found), parts)).to_batches(16)
 
