@@ -9,55 +9,88 @@ from lakeshore.llm.frames import hold, read
 
 #: Words are counted in so many buckets, which bounds what the driver and every task hold.
 BUCKETS = 1 << 16
-SPACES = "\t\r\u000b\f"
 
 
-def _words(line: Column) -> Column:
-    """The different words of a line."""
-    return F.array_distinct(F.array_remove(F.split(F.translate(line, SPACES, " " * len(SPACES)), " "), ""))
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
 
-def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id, at, words``: hashes of the words of every line that has enough of them."""
-    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return split.select("doc_id", "at", F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)).alias("words")).where(
-        F.size("words") >= least_words)
+def _bucket(word: Column) -> Column:
+    return F.pmod(word, F.lit(BUCKETS)).cast("int")
 
 
-def word_rarity(lines: DataFrame) -> Column:
-    """For each bucket of words how common it is in all lines, on a scale of quarter doublings."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy(
-        F.pmod("word", F.lit(BUCKETS)).cast("int").alias("bucket")).count()
+def word_rarity(docs: DataFrame) -> Column:
+    """For each bucket of words how common it is in all texts, on a scale of quarter doublings."""
+    words = _lines(docs).select(F.explode(F.split("line", " ")).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
     scale = [0] * BUCKETS
     for bucket, common in counts.select("bucket", F.round(4 * F.log2("count")).cast("int")).collect():
         scale[bucket] = common
     return F.split(F.lit(",".join(map(str, scale))), ",").cast("array<int>")
 
 
-def _overlap(a: Column, b: Column, similarity: float) -> Column:
-    """Words that sets of these sizes must share to reach the Jaccard similarity."""
-    return F.ceil((a + b) * (similarity / (1 + similarity)) - 1e-9)
+def _words(line: Column, rarity: Column) -> Column:
+    """The different words of a line as numbers that sort by rarity, then by hash."""
+    hashes = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
+    return F.sort_array(F.array_distinct(F.transform(hashes, lambda h: F.shiftleft(
+        F.get(rarity, _bucket(h)).cast("long"), 55).bitwiseOR(F.shiftrightunsigned(h, 9)))))
 
 
-def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: pairs of ``set`` ids whose words may reach the Jaccard similarity.
+def _parity(half: int) -> Column:
+    """For each 64th of the words with an even or odd hash, whether their number is odd."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(w, 1).bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: F.when(
+        w.bitwiseAND(F.lit(1)) == half, bits.bitwiseXOR(bit(w))).otherwise(bits))
 
-    ``sets`` has each set's ``prefix``, its rarest words in the corpus-wide order, its
-    size ``n`` and a ``sketch`` with one parity bit for each 64th of all words.  Two
-    similar sets share a word of their prefixes.  For each shared word, the sizes, the
-    places of the word in both orders, and the parity bits that differ, never more
-    than words do, rule out all but a few other pairs.
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether line ``b`` can be similar to the earlier line ``a``, given a word of both prefixes.
+
+    The sizes, the places of the word in both orders, and the parity bits that differ,
+    never more than words do, rule out all but a few pairs that are not.
     """
-    words = sets.select("set", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
-    a, b = (words.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "n", "sketch", "place")]) for side in "ab")
     c = F.col
-    shared = _overlap(c("n_a"), c("n_b"), similarity)
+    differing = sum((F.bit_count(c(f"sketch_a.{half}").bitwiseXOR(c(f"sketch_b.{half}"))) for half in ("even", "odd")), F.lit(0))
+    shared = F.ceil((c("n_a") + c("n_b")) * (similarity / (1 + similarity)) - 1e-9)
     possible = F.least("place_a", "place_b") + F.least(c("n_a") - c("place_a"), c("n_b") - c("place_b"))
-    return a.join(b, "word").where(
-        (c("set_a") < c("set_b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
-        & (possible >= shared)
-        & (F.bit_count(c("sketch_a").bitwiseXOR(c("sketch_b"))) <= c("n_a") + c("n_b") - 2 * shared)).select(
-        c("set_a").alias("a"), c("set_b").alias("b")).distinct()
+    return ((c("first_a") < c("first_b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
+            & (possible >= shared) & (differing <= c("n_a") + c("n_b") - 2 * shared))
+
+
+def _named(df: DataFrame, side: str, *keys: str) -> DataFrame:
+    return df.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in df.columns if c not in keys])
+
+
+def similar_to_earlier(docs: DataFrame, sets: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """``first``: the places of lines that are similar to an earlier line with other words.
+
+    ``sets`` has one row for each set of words: its ``first`` line, its size ``n``, its
+    ``sketch`` of parity bits, and its ``prefix``, the rarest words in the corpus-wide
+    order.  Two similar sets share a word of their prefixes.  Lines are first compared
+    with the earliest line for each of their words, which settles nearly all lines of a
+    large group of near copies.  Only the others are compared with all lines.
+    """
+    words = sets.select("first", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+    earliest = words.groupBy("word").agg(F.min(F.struct("first", "n", "sketch", "place")).alias("line")).select("word", "line.*")
+    near = _named(words, "b", "word").join(_named(earliest, "a", "word"), "word").where(_may_be_similar(similarity))
+    settled = hold(_verified(docs, near.select("first_a", "first_b").distinct(), rarity, similarity))
+    rest = words.join(settled, "first", "left_anti")
+    others = _named(words, "a", "word").join(_named(rest, "b", "word"), "word").where(_may_be_similar(similarity))
+    return settled.unionByName(_verified(docs, hold(others.select("first_a", "first_b").distinct()), rarity, similarity))
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """``first``: the later lines of those pairs whose words reach the Jaccard similarity."""
+    asked = pairs.select(F.explode(F.array("first_a", "first_b")).alias("line")).distinct().groupBy(
+        F.col("line.doc_id").alias("asked_from")).agg(F.collect_list("line.at").alias("asked"))
+    words = docs.select("doc_id", "text").join(asked, F.col("doc_id") == F.col("asked_from")).select(
+        "doc_id", "asked", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
+        F.array_contains("asked", F.col("at"))).select(
+        F.struct("doc_id", "at").alias("first"), F.explode(F.array(_words(F.col("line"), rarity))).alias("words"))
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    return pairs.join(_named(words, "a"), "first_a").join(_named(words, "b"), "first_b").where(
+        shared >= similarity * (F.size("words_a") + F.size("words_b") - shared) - 1e-9).select(
+        F.col("first_b").alias("first")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -67,41 +100,22 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     ``similarity``.  Earlier is a smaller doc_id, or the same one and a smaller line
     number.  Lines are judged against all lines of the input, also removed ones.
     """
-    lines = _lines(docs, least_words)
-    rarity = word_rarity(lines)
-    by_rarity = F.array_sort(F.transform("words", lambda w: F.shiftleft(
-        F.get(rarity, F.pmod(w, F.lit(BUCKETS)).cast("int")).cast("long"), 55) + F.shiftrightunsigned(w, 9)))
+    rarity = word_rarity(docs)
     n = F.size("words")
-    ordered = lines.select(
-        "doc_id", "at", n.alias("n"), by_rarity.alias("words"),
-        F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_bit(w))).alias("sketch")).select(
-        "doc_id", "at", "n", "sketch", F.xxhash64("words").alias("set"),
-        F.transform(F.slice("words", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1),
-                    lambda w: F.hash(w)).alias("prefix"))
-    sets = ordered.groupBy("set").agg(*[F.first(c).alias(c) for c in ("n", "sketch", "prefix")])
-    return _later(hold(ordered.select("doc_id", "at", "set")), hold(similar_sets(sets, similarity)), lines, similarity)
-
-
-def _bit(word: Column) -> Column:
-    """One of 64 bits, chosen by the word."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))
-
-
-def _later(places: DataFrame, pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Verify the pairs on all words and list the lines that come after an equal or similar one."""
-    firsts = places.groupBy("set").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines"))
-    asked = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
-    words = firsts.join(asked, "set").select("set", "first", "first.doc_id", "first.at").join(
-        lines, ["doc_id", "at"]).groupBy("set").agg(F.first("first").alias("first"), F.first("words").alias("words"))
-    a, b = (words.select(F.col("set").alias(s), F.col("first").alias(f"first_{s}"), F.col("words").alias(f"words_{s}"))
-            for s in "ab")
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    similar = pairs.join(a, "a").join(b, "b").where(
-        shared >= similarity * (F.size("words_a") + F.size("words_b") - shared) - 1e-9)
-    preceded = similar.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("set")).distinct()
-    removed = firsts.join(preceded.withColumn("preceded", F.lit(True)), "set", "left").where("lines > 1 or preceded")
-    return places.join(removed, "set").where(
-        F.col("preceded").isNotNull() | (F.struct("doc_id", "at") > F.col("first"))).select("doc_id", "at").distinct()
+    # Exploding an array of one keeps Spark from working the words out anew for each column.
+    lines = hold(_lines(docs).select("doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).where(
+        n >= least_words).select(
+        "doc_id", "at", F.xxhash64("words").alias("set"), n.alias("n"),
+        F.struct(_parity(0).alias("even"), _parity(1).alias("odd")).alias("sketch"),
+        F.transform(F.slice("words", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1), lambda w: F.hash(w)).alias(
+            "prefix")))
+    sets = lines.groupBy("set").agg(
+        F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines"),
+        F.min(F.struct("n", "sketch", "prefix")).alias("line")).select("set", "first", "lines", "line.*")
+    preceded = similar_to_earlier(docs, sets, rarity, similarity).withColumn("preceded", F.lit(True))
+    removed = sets.select("set", "first", "lines").join(preceded, "first", "left").where("lines > 1 or preceded")
+    return lines.select("set", "doc_id", "at").join(removed, "set").where(
+        F.col("preceded").isNotNull() | (F.struct("doc_id", "at") > F.col("first"))).select("doc_id", "at")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -109,13 +123,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: i
 
     Of lines whose sets of words are similar, only the earliest stays (see
     ``repeated_lines``).  Lines of fewer than ``least_words`` different words are too
-    short to tell chance from repetition, and stay.  A document that loses all its
+    short to tell chance from repetition, and stay.  Spaces separate words.  A document that loses all its
     lines keeps its row with an empty text.  Null texts stay null and have no lines;
     rows without a doc_id stay as they are; rows that repeat a doc_id count as one
     document.  Columns of the input that are called n_lines or n_removed are replaced.
     """
     gone = repeated_lines(docs, similarity, least_words).groupBy(F.col("doc_id").alias("gone_from")).agg(
-        F.collect_list("at").alias("gone_lines"))
+        F.collect_set("at").alias("gone_lines"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, at: ~F.array_contains("gone_lines", at))
     return docs.drop("n_lines", "n_removed").join(gone, F.col("doc_id") == F.col("gone_from"), "left").withColumns({

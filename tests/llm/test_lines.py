@@ -4,7 +4,7 @@ from lakeshore.llm.lines import drop_repeated_lines
 
 
 def expected(rows, similarity=0.8, least=5):
-    lines = [(doc, at, set(line.split())) for doc, text in rows if text is not None for at, line in enumerate(text.split("\n"))]
+    lines = [(doc, at, set(line.split(" "))) for doc, text in rows if text is not None for at, line in enumerate(text.split("\n"))]
     long = sorted((x for x in lines if len(x[2]) >= least), key=lambda x: x[:2])
     gone = {(d, a) for i, (d, a, w) in enumerate(long) if any(len(w & v) >= similarity * len(w | v) - 1e-9 for _, _, v in long[:i])}
     return {doc: None if text is None else "\n".join(x for at, x in enumerate(text.split("\n")) if (doc, at) not in gone)
@@ -22,7 +22,7 @@ def test_removes_what_comparing_all_lines_removes(spark):
             line = list(rng.choice(pool)) if rng.random() < 0.6 else rng.choices(words, k=rng.randint(1, 25))
             for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
                 line[rng.randrange(len(line))] = rng.choice(words)
-            lines.append((" " if rng.random() < 0.9 else "\t ").join(line))
+            lines.append(("  " if rng.random() < 0.1 else " ").join(line))
         rows.append((doc, "\n".join(lines)))
     rows += [(600, None), (601, ""), (602, "\n\n"), (603, "a b c d e"), (604, "e d c b a\nx"), (605, "a b c d e f\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as at", "'k' as `set`", "2 as n_lines")
