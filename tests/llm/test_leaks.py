@@ -8,7 +8,7 @@ from lakeshore.llm.leaks import common_subsequence, find_leaks
 def test_finds_copied_and_reworded_items_only(spark):
     rng = random.Random(10)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 4))) for _ in range(4000)]
-    text = lambda n: " ".join(words[min(int(rng.paretovariate(0.4)), 3999)] for _ in range(n))
+    text = lambda n: " ".join(words[rng.randrange(rng.choice([40, 4000]))] for _ in range(n))
     items = [(i, text(rng.choice([12, 25, 40, 150]))) for i in range(40)]
     docs, planted = [], set()
     for doc in range(400):
