@@ -70,11 +70,12 @@ def similar_to_earlier(docs: DataFrame, sets: DataFrame, rarity: Column, similar
     with the earliest line for each of their words, which settles nearly all lines of a
     large group of near copies.  Only the others are compared with all lines.
     """
-    words = sets.select("first", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+    explode = lambda lines: lines.select("first", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+    words = explode(sets)
     earliest = words.groupBy("word").agg(F.min(F.struct("first", "n", "sketch", "place")).alias("line")).select("word", "line.*")
     near = _named(words, "b", "word").join(_named(earliest, "a", "word"), "word").where(_may_be_similar(similarity))
     settled = hold(_verified(docs, near.select("first_a", "first_b").distinct(), rarity, similarity))
-    rest = words.join(settled, "first", "left_anti")
+    rest = explode(sets.join(settled, "first", "left_anti"))
     others = _named(words, "a", "word").join(_named(rest, "b", "word"), "word").where(_may_be_similar(similarity))
     return settled.unionByName(_verified(docs, hold(others.select("first_a", "first_b").distinct()), rarity, similarity))
 
