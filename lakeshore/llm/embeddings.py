@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ def _components(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.nd
 def _compare(pairs: pa.Table, similarity: float, cells: int) -> pa.Table:
     """Links between two blocks: how many each row has, and one chain of links for each group."""
     def side(which: str) -> tuple[np.ndarray, ...]:
-        own = pairs.filter(pa.compute.equal(pairs["block"], pairs[which][0]))
+        own = pairs.filter(pc.equal(pairs["block"], pairs[which][0]))
         visits = np.zeros((len(own), cells), bool)
         for at, guest in enumerate(own["guest"].to_pylist()):
             visits[at, guest] = True

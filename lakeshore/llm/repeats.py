@@ -24,6 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,7 +207,7 @@ def repeated_spans(docs: DataFrame, width: int, parts: int) -> DataFrame:
 
     def settle(rows: pa.Table) -> pa.Table:
         done = rows.filter(rows["gone"])
-        items, repeated, split = _settle(_unpack(rows.filter(pa.compute.invert(rows["gone"])), SENT))
+        items, repeated, split = _settle(_unpack(rows.filter(pc.invert(rows["gone"])), SENT))
         pick = lambda which: {f: items[f][which] for f in PLACE}
         return pa.concat_tables([done, _table(_by_document(True, pick(repeated), parts)),
                                  _table(_by_document(False, pick(split & ~repeated), parts))])
