@@ -51,5 +51,6 @@ def exact_ratio(num: Column, den: Column, out_scale: int) -> Column:
 def whole_number(text: Column, type_name: str = "int") -> Column:
     """Parse a whole number, accepting a zero fraction such as ``95.0``; else null."""
     as_dec = F.trim(text).try_cast("decimal(38,6)")
-    whole = as_dec == F.floor(as_dec)
+    # The cast rounds, so digits beyond its scale are looked for in the text.
+    whole = (as_dec == F.floor(as_dec)) & ~F.trim(text).rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\z")
     return F.when(whole, as_dec.try_cast(type_name))

@@ -88,4 +88,4 @@ def word_pieces(text: Column) -> Column:
 
 def is_word(token: Column) -> Column:
     """A piece counts as a word unless it is empty or made only of digits."""
-    return (F.length(token) > 0) & ~token.rlike("^[0-9]+$")
+    return (F.length(token) > 0) & ~token.rlike(r"^[0-9]+\z")

@@ -29,8 +29,11 @@ def _cols(order: Sequence[Column | str]) -> list[Column]:
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posicao",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order`` (which should be a total order)."""
+                partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1..n following ``order`` (which should be a total order).
+
+    Reports have int positions; pass ``kind="long"`` where a table can have more rows.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,7 +54,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posic
     ).select(_PART, _OFFSET)
     # One row per partition: the offsets table is bounded by the partition count.
     numbered = tagged.join(F.broadcast(offsets), _PART).withColumn(
-        name, (F.col(_OFFSET) + F.col(_LOCAL) + 1).cast("int"))
+        name, (F.col(_OFFSET) + F.col(_LOCAL) + 1).cast(kind))
     return numbered.drop(_PART, _LOCAL, _OFFSET)
 
 
@@ -110,7 +113,7 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     is therefore numbered across many tasks, not sorted in one.
     """
     keyed = [F.asc_nulls_first(g) for g in groups]
-    numbered = number_rows(df, keyed + _cols(order), "__global")
+    numbered = number_rows(df, keyed + _cols(order), "__global", kind="long")
     starts = numbered.groupBy(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)]).agg(
         F.min("__global").alias("__start"))
     cond = None

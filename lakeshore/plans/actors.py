@@ -22,7 +22,7 @@ def read_actor_lines(spark: SparkSession, path: str) -> DataFrame:
     # The header is a single row.
     body = lines.join(F.broadcast(header), F.col("value") == F.col("__header"), "left_anti")
     data = body.filter(F.length(F.trim(F.col("value"))) > 0)
-    numbered = number_rows(data, [F.asc("__pos")], "line_no")
+    numbered = number_rows(data, [F.asc("__pos")], "line_no", kind="long")
     f = split_overflow(F.col("value"), len(ACTOR_COLUMNS))
     return numbered.select(
         F.col("line_no").cast("long").alias("line_no"), text(f[0]).alias("actor"),

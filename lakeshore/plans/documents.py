@@ -78,7 +78,7 @@ def exact_median(df: DataFrame, by: str, value: str, name: str) -> DataFrame:
     position and size come from a partial aggregate; only the one or two
     middle rows of every group are kept and averaged.
     """
-    numbered = number_rows(df.select(by, value), [F.asc_nulls_first(by), F.asc(value)], "__pos")
+    numbered = number_rows(df.select(by, value), [F.asc_nulls_first(by), F.asc(value)], "__pos", kind="long")
     bounds = numbered.groupBy(F.col(by).alias("__g")).agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
     lo = F.col("__first") + F.floor((F.col("__n") - 1) / 2)

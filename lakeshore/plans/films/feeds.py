@@ -137,7 +137,8 @@ def flatten_feeds(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One row per film entry per document, for all six dataset shapes."""
     named = with_dataset(docs).filter(F.col("dataset").isin(*KNOWN_DATASETS))
     has_error = F.coalesce(F.array_contains(F.json_object_keys("body"), "erro"), F.lit(False))
-    valid = named.filter(~has_error)
+    # Spark's JSON reader accepts text after the document's end; such files are not valid JSON.
+    valid = named.filter(F.col("body").rlike(r"[}\]]\s*\z") & ~has_error)
     carry = ["path", "dataset", *keep]
 
     actors = (valid.filter(F.col("dataset") == "atores_terror_moderno")

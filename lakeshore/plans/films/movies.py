@@ -69,7 +69,7 @@ def artist_known_titles(raw: DataFrame) -> DataFrame:
                         F.explode(F.split(F.col("titulosMaisConhecidos"), ",")).alias("piece"))
     piece = strip_py(F.col("piece"))
     ids = pieces.filter((F.length("nome_artista") > 0) & piece.rlike("^tt[0-9]+$")).select(
-        "nome_artista", F.substring(piece, 3, 1000).try_cast("long").alias("id_filme"))
+        "nome_artista", F.regexp_replace(piece, "^tt", "").try_cast("long").alias("id_filme"))
     return ids.filter(F.col("id_filme").isNotNull()).distinct()
 
 

@@ -2,9 +2,8 @@
 
 Jobs that must cut lineage (checkpoints) or hand files between steps write
 under the folder the cluster names in ``spark.checkpoint.dir``.  That folder
-must be shared storage on a real cluster; the library only picks its own
-(a fresh temporary folder) when the session leaves it unset, as in local runs
-and tests.
+must be shared storage on a real cluster, where leaving it unset is an error; in
+local runs and tests the library then picks a fresh temporary folder.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ def build_session(app_name: str = "lakeshore", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="lakeshore-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

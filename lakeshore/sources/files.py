@@ -82,7 +82,7 @@ def numbered_lines(spark: SparkSession, path: str, name: str = "line_no") -> Dat
         F.col("value"), F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__seq"))
-    numbered = number_rows(lines, [F.asc("__file"), F.asc("__block"), F.asc("__seq")], name)
+    numbered = number_rows(lines, [F.asc("__file"), F.asc("__block"), F.asc("__seq")], name, kind="long")
     return numbered.select(F.col(name).cast("long").alias(name), "value")
 
 

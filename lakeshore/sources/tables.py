@@ -9,26 +9,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it arrives as fewer splits than cores.
-
-    A table stored as one small unsplittable file is read by a single task,
-    so every CPU-heavy step before the first shuffle (regexes, JSON parsing,
-    casts) would run on one core.  Large tables already arrive as many splits
-    and are returned untouched.  Column pruning and filters still reach the
-    scan below the round-robin repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table (a file or a folder of parts) under ``root``."""
-    return spread(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """A multi-file Parquet table spread over one or more paths."""
-    return spread(spark.read.parquet(*paths))
+    """A multi-file Parquet table under one or more paths."""
+    return spark.read.parquet(*paths)
