@@ -50,7 +50,9 @@ def notices(files: DataFrame, templates: dict[str, str], similarity: float) -> D
     terms = spark.createDataFrame([(w, name, idf[w] ** 2, length[name]) for name, text in sorted(templates.items())
                                    for w in sorted(set(text.split()))], "word string, licence string, weight double, length double")
     likely = lines.where(F.size(F.array_intersect("words", known)) >= 2).withColumn("row", F.monotonically_increasing_id())
-    scored = likely.select("path", "row", squares("words").alias("own"), F.explode("words").alias("word")).join(
+    # Squares are summed before the explode, which would otherwise repeat them for every word.
+    measured = likely.select("path", "row", squares("words").alias("own"), F.array_intersect("words", known).alias("words"))
+    scored = measured.select("path", "row", "own", F.explode("words").alias("word")).join(
         F.broadcast(terms), "word").groupBy("path", "row", "licence").agg(  # a few words for each template
         (F.sum("weight") / F.sqrt(F.first("own") * F.first("length"))).alias("match")).where(F.col("match") >= similarity)
     best = F.min_by(F.struct("licence", "match"), F.struct(-F.col("match"), "licence"))
