@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.frames import hold
+
 #: How common licences are named in notices and licence files.
 TEMPLATES = {
     "Apache-2.0": "licensed under the apache license version 2.0",
@@ -24,10 +29,28 @@ SIGNS = ",;:!?*#$%&()[]{}<>/|\"'\t\r"
 
 
 def _words(line: Column) -> Column:
-    plain = F.translate(F.lower(line), SIGNS, " " * len(SIGNS))
+    plain = F.translate(line, SIGNS, " " * len(SIGNS))
     return F.array_distinct(F.array_remove(F.transform(F.split(plain, " "), lambda w: F.rtrim(w, F.lit("."))), ""))
 
 
+def _signs_of_a_match(templates: dict[str, str], idf: dict[str, float], similarity: float) -> set[str]:
+    """Words of which every line that is similar enough to a template holds at least one.
+
+    A line reaches the similarity only if the squared weights of the words it shares
+    with the template have at least the share ``similarity`` squared of the template's.
+    Words that are too light for that all together need a rarer one beside them.
+    """
+    needed = set()
+    for text in templates.values():
+        words = sorted(set(text.split()), key=lambda w: (idf[w], w))
+        lightest, enough = 0.0, similarity ** 2 * sum(idf[w] ** 2 for w in words) - 1e-9
+        for word in words:
+            lightest += idf[word] ** 2
+            if lightest >= enough:
+                needed.add(word)
+    return needed
+
+
 def notices(files: DataFrame, templates: dict[str, str], similarity: float) -> DataFrame:
     """``path, licence, match``: the licence whose template is most like any line of a file.
 
@@ -35,36 +58,35 @@ def notices(files: DataFrame, templates: dict[str, str], similarity: float) -> D
     template word is among all lines of all files.  Words that no template has weigh
     as much as the rarest one.  Ties go to the licence that sorts first.
     """
-    spark = files.sparkSession
     vocabulary = sorted({w for text in templates.values() for w in text.split()})
-    known = F.array(*map(F.lit, vocabulary))
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).select("path", _words(F.col("line")).alias("words"))
-    counts = lines.select(F.explode(F.array_append(F.array_intersect("words", known), "")).alias("word")).groupBy("word").count()
+    known = F.array(*map(F.lit, vocabulary)).cast("array<string>")
+    lines = files.select("path", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
+    counts = lines.select(F.explode(F.array_append(F.array_intersect(_words(F.col("line")), known), "")).alias("word")).groupBy(
+        "word").count()
     seen = {r["word"]: r["count"] for r in counts.collect()}  # one row for each template word, and all lines under ""
     total = seen.get("", 0) + 1
-    idf = {w: _log_ratio(total, seen.get(w, 0) + 1) for w in vocabulary}
+    idf = {w: log(total / (seen.get(w, 0) + 1)) + 1 for w in vocabulary}
     rarest = max(idf.values(), default=0.0)
-    weights = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
-    squares = lambda words: F.aggregate(words, F.lit(0.0), lambda sum_, w: sum_ + F.pow(F.coalesce(weights[w], F.lit(rarest)), 2))
-    length = {name: sum(idf[w] ** 2 for w in set(text.split())) for name, text in templates.items()}
-    terms = spark.createDataFrame([(w, name, idf[w] ** 2, length[name]) for name, text in sorted(templates.items())
-                                   for w in sorted(set(text.split()))], "word string, licence string, weight double, length double")
-    likely = lines.where(F.size(F.array_intersect("words", known)) >= 2).withColumn("row", F.monotonically_increasing_id())
-    # Squares are summed before the explode, which would otherwise repeat them for every word.
-    measured = likely.select("path", "row", squares("words").alias("own"), F.array_intersect("words", known).alias("words"))
-    scored = measured.select("path", "row", "own", F.explode("words").alias("word")).join(
-        F.broadcast(terms), "word").groupBy("path", "row", "licence").agg(  # a few words for each template
-        (F.sum("weight") / F.sqrt(F.first("own") * F.first("length"))).alias("match")).where(F.col("match") >= similarity)
+    signs = [F.contains("line", F.lit(w)) for w in sorted(_signs_of_a_match(templates, idf, similarity))]
+    # Exploding an array of one keeps Spark from splitting the line anew for each template.
+    likely = lines.where(reduce(Column.__or__, signs, F.lit(False))).select(
+        "path", F.explode(F.array(_words(F.col("line")))).alias("words"))
+
+    def squares(weights: dict[str, float]) -> Column:
+        return sum((F.when(F.array_contains("shared", w), weights[w] ** 2).otherwise(0.0) for w in sorted(weights)), F.lit(0.0))
+
+    measured = likely.select("path", F.size("words").alias("n"), F.explode(F.array(F.array_intersect("words", known))).alias(
+        "shared")).withColumn("own", squares(idf) + (F.col("n") - F.size("shared")) * rarest ** 2)
+    cosines = []
+    for name, text in sorted(templates.items()):
+        weights = {w: idf[w] for w in text.split()}
+        length = sum(w ** 2 for w in weights.values())
+        cosines.append(F.struct(F.lit(name).alias("licence"), (squares(weights) / F.sqrt(F.col("own") * length)).alias("match")))
+    scored = measured.select("path", F.inline(F.array(*cosines))).where(F.col("match") >= similarity)
     best = F.min_by(F.struct("licence", "match"), F.struct(-F.col("match"), "licence"))
     return scored.groupBy("path").agg(best.alias("best")).select("path", "best.*")
 
 
-def _log_ratio(total: int, seen: int) -> float:
-    from math import log
-
-    return log(total / seen) + 1
-
-
 def _folder(path: Column) -> Column:
     return F.regexp_extract(path, "^(.*)/[^/]*$", 1)
 
@@ -79,7 +101,7 @@ def scan_licences(files: DataFrame, templates: dict[str, str] | None = None, sim
     but can inherit; a null path has neither.  Rows that repeat a path share the best
     notice among them.  Input columns with the names of the results are replaced.
     """
-    own = notices(files, TEMPLATES if templates is None else templates, similarity).withColumnRenamed("path", "own_path")
+    own = hold(notices(files, TEMPLATES if templates is None else templates, similarity).withColumnRenamed("path", "own_path"))
     named = own.where(F.regexp_extract("own_path", "([^/]*)$", 1).rlike(LICENCE_FILE)).groupBy(
         _folder(F.col("own_path")).alias("above")).agg(
         F.min(F.struct((-F.col("match")).alias("worse"), F.col("licence"))).getField("licence").alias("theirs"))
