@@ -25,12 +25,17 @@ TEMPLATES = {
 }
 #: Names of files whose licence holds for everything below their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
-SIGNS = ",;:!?*#$%&()[]{}<>/|\"'\t\r"
+#: What stands between words, beside the full stops at their ends.
+GAPS = r"""[\s,;:!?*#$%&()\[\]{}<>/|"']+"""
+
+
+def _split(text: Column) -> Column:
+    return F.split(text, GAPS)
 
 
 def _words(line: Column) -> Column:
-    plain = F.translate(line, SIGNS, " " * len(SIGNS))
-    return F.array_distinct(F.array_remove(F.transform(F.split(plain, " "), lambda w: F.rtrim(w, F.lit("."))), ""))
+    """The different words of a lower-case line."""
+    return F.array_distinct(F.array_remove(F.transform(_split(line), lambda w: F.rtrim(w, F.lit("."))), ""))
 
 
 def _signs_of_a_match(templates: dict[str, str], idf: dict[str, float], similarity: float) -> set[str]:
@@ -55,16 +60,16 @@ def notices(files: DataFrame, templates: dict[str, str], similarity: float) -> D
     """``path, licence, match``: the licence whose template is most like any line of a file.
 
     Lines and templates are sparse vectors of their words, weighted by how rare each
-    template word is among all lines of all files.  Words that no template has weigh
+    template word is among all words of all files.  Words that no template has weigh
     as much as the rarest one.  Ties go to the licence that sorts first.
     """
     vocabulary = sorted({w for text in templates.values() for w in text.split()})
     known = F.array(*map(F.lit, vocabulary)).cast("array<string>")
     lines = files.select("path", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    counts = lines.select(F.explode(F.array_append(F.array_intersect(_words(F.col("line")), known), "")).alias("word")).groupBy(
-        "word").count()
-    seen = {r["word"]: r["count"] for r in counts.collect()}  # one row for each template word, and all lines under ""
-    total = seen.get("", 0) + 1
+    words = files.select(F.explode(_split(F.lower("text"))).alias("word")).select(F.rtrim("word", F.lit(".")).alias("word"))
+    counts = words.groupBy(F.when(F.col("word").isin(vocabulary), F.col("word")).alias("word")).count()
+    seen = {r["word"]: r["count"] for r in counts.collect()}  # one row for each template word, and one for all others
+    total = sum(seen.values()) + 1
     idf = {w: log(total / (seen.get(w, 0) + 1)) + 1 for w in vocabulary}
     rarest = max(idf.values(), default=0.0)
     signs = [F.contains("line", F.lit(w)) for w in sorted(_signs_of_a_match(templates, idf, similarity))]
