@@ -22,7 +22,7 @@ from lakeshore.operators.clean import explode_delimited
 from lakeshore.operators.quality import validate_keys
 from lakeshore.operators.rank import dense_keys, keep_least
 from lakeshore.plans.films.feeds import KNOWN_DATASETS, feeds_of
-from lakeshore.plans.films.movies import trusted_movies
+from lakeshore.plans.films.movies import DEFAULTS, trusted_movies
 
 # Dataset priority when several feeds describe one film (first wins).
 FEED_PRIORITY = ("atores_terror_moderno", "mestres_suspense", "terror_classificacao",
@@ -34,27 +34,31 @@ ADAPTATION_PHRASES: tuple[str, ...] = ()
 
 def csv_film_id(c: F.Column) -> F.Column:
     """The CSV film id without its leading ``tt``, as an integer."""
-    return F.regexp_replace(c, "^tt", "").try_cast("int")
+    return F.regexp_replace(c, "^tt", "").try_cast("long")
 
 
 def _priority(c: F.Column) -> F.Column:
     return F.array_position(F.array(*[F.lit(d) for d in FEED_PRIORITY]), c)
 
 
-def feed_film_merge(feeds: DataFrame) -> DataFrame:
-    """One row per API film; each attribute is its first non-null value by source priority."""
-    rows = feeds.withColumns({
+def _ranked(feeds: DataFrame) -> DataFrame:
+    return feeds.withColumns({
         "__p": _priority(F.col("dataset")),
         "__date": parse_iso_date(F.col("filme_data_lancamento"))})
 
-    def first(c: str) -> F.Column:
-        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(
-            F.col("__p"), F.col("path"), F.col("label"), F.col(c))))
 
-    merged = rows.groupBy("filme_id").agg(
-        first("filme_titulo").alias("titulo"), first("__date").alias("data_lancamento"),
-        first("filme_nota_media").alias("nota_media"), first("filme_orcamento").alias("orcamento"),
-        first("filme_receita").alias("receita"))
+def _first(c: str) -> F.Column:
+    """The first non-null value by source priority, as an aggregate over ``_ranked`` rows."""
+    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(
+        F.col("__p"), F.col("path"), F.col("label"), F.col(c))))
+
+
+def feed_film_merge(feeds: DataFrame) -> DataFrame:
+    """One row per API film; each attribute is its first non-null value by source priority."""
+    merged = _ranked(feeds).groupBy("filme_id").agg(
+        _first("filme_titulo").alias("titulo"), _first("__date").alias("data_lancamento"),
+        _first("filme_nota_media").alias("nota_media"), _first("filme_orcamento").alias("orcamento"),
+        _first("filme_receita").alias("receita"))
     return merged.select("filme_id", "titulo", "data_lancamento",
                          F.year("data_lancamento").alias("ano"), "nota_media", "orcamento", "receita")
 
@@ -205,15 +209,17 @@ def adaptation_flags(feeds: DataFrame, phrases: Sequence[str] = ADAPTATION_PHRAS
 
 
 def dim_film(trusted: DataFrame, feeds: DataFrame) -> DataFrame:
-    """One row per reconciled film with its keys and feed-derived attributes."""
-    merged = feed_film_merge(feeds)
-    films = film_title_reconcile(trusted, merged).distinct()
-    keyed = dense_keys(films, [
-        F.asc_nulls_last(F.coalesce("id_filme_tmdb", F.col("id_filme_movies").cast("long"))),
-        F.asc_nulls_first("id_filme_movies"), F.asc_nulls_first("id_filme_tmdb"),
-        F.asc_nulls_first("ano_lancamento"), F.asc_nulls_first("titulo_principal"),
-        F.asc_nulls_first("titulo_original"), F.asc_nulls_first("tempo_minutos"),
-        F.asc_nulls_first("nota_media"), F.asc_nulls_first("numero_votos")], "sk_filme")
+    """One row per reconciled film with its keys and feed-derived attributes.
+
+    A film is a pair of CSV id and API id.  Where CSV rows of one film disagree on
+    its title, year, runtime or rating, the row with the most votes describes it.
+    """
+    ids = ["id_filme_movies", "id_filme_tmdb"]
+    films = keep_least(film_title_reconcile(trusted, feed_film_merge(feeds)), ids, [
+        -F.col("numero_votos"), F.col("titulo_principal"), F.col("titulo_original"), F.col("ano_lancamento"),
+        -F.col("tempo_minutos"), F.col("nota_media")])
+    keyed = dense_keys(films, [F.asc_nulls_last(F.coalesce("id_filme_tmdb", "id_filme_movies")),
+                               *[F.asc_nulls_first(c) for c in ids]], "sk_filme")
     cert = feeds_of(feeds, "terror_classificacao").groupBy("filme_id").agg(F.min("label").alias("__cl"))
     psych = feeds_of(feeds, "terror_psicologico_misterio").groupBy("filme_id").agg(
         F.min("label").alias("__psy"))
@@ -238,7 +244,10 @@ def dim_film(trusted: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def fact_participation(trusted: DataFrame, feeds: DataFrame, films: DataFrame,
                        artists: DataFrame) -> DataFrame:
-    """One row per (film, artist): character, lead flag and the credit's artist gender."""
+    """One row per (film, artist): character, lead flag and the credit's artist gender.
+
+    Leads are the artists with a named character; the actor feed lists only leads.
+    """
     csv_rows = trusted.select(
         csv_film_id(F.col("id_filme")).alias("id_filme_movies"),
         strip_py(F.col("nome_artista")).alias("nome_artista"), "personagem", "genero_artista")
@@ -257,29 +266,33 @@ def fact_participation(trusted: DataFrame, feeds: DataFrame, films: DataFrame,
         artists.select("nome_artista", "sk_artista"), "nome_artista")
     one = keep_least(both.select("sk_filme", "sk_artista", "__src", "personagem", "genero"),
                      ["sk_filme", "sk_artista"], [F.col("__src"), F.col("personagem"), F.col("genero")])
-    lead = F.col("personagem").isNotNull() & (F.length(F.trim("personagem")) > 0)
+    lead = ~F.coalesce(F.trim("personagem"), F.lit("")).isin("", DEFAULTS["personagem"])
     return one.select("sk_filme", "sk_artista", "personagem", lead.alias("is_protagonista"),
                       F.col("genero").alias("genero_artista_participacao"))
 
 
 def fact_film(feeds: DataFrame, films: DataFrame, directors: DataFrame, dates: DataFrame) -> DataFrame:
-    """One row per film: director, release-date key, final rating, votes and money."""
-    actor_money = feeds_of(feeds, "atores_terror_moderno").filter(
-        (F.coalesce("filme_orcamento", F.lit(0)) > 0) | (F.coalesce("filme_receita", F.lit(0)) > 0))
-    money = feeds_of(feeds, "atores_terror_moderno").groupBy("filme_id").agg(
-        F.max("filme_orcamento").alias("orcamento"), F.max("filme_receita").alias("receita"),
-        F.max("filme_votos").alias("__votos"))
-    ratings = actor_money.groupBy("filme_id").agg(F.max("filme_nota_media").alias("__nota_feed"))
+    """One row per film: director, release-date key, final rating, votes and money.
+
+    Money comes from the actor feed, as does the rating of films with money there.
+    Votes are those of the CSV, or the most that any feed has for films without.
+    The release date is the first valid one by feed priority, else 1 January of the year.
+    """
+    has_money = (F.col("filme_orcamento") > 0) | (F.col("filme_receita") > 0)
+
+    def most_of_actors(c: str, when: F.Column = F.lit(True)) -> F.Column:
+        return F.max(F.when((F.col("dataset") == "atores_terror_moderno") & when, F.col(c)))
+
+    of_feeds = _ranked(feeds).groupBy(F.col("filme_id").alias("id_filme_tmdb")).agg(
+        most_of_actors("filme_orcamento").alias("orcamento"), most_of_actors("filme_receita").alias("receita"),
+        most_of_actors("filme_nota_media", has_money).alias("__nota_feed"),
+        F.max("filme_votos").alias("__votos"), _first("__date").alias("__d"))
     director_of = feeds_of(feeds, "mestres_suspense").join(
         directors, (F.col("person_id") == F.col("id_diretor"))
-        & F.col("person").eqNullSafe(F.col("nome_diretor"))).groupBy("filme_id").agg(
+        & F.col("person").eqNullSafe(F.col("nome_diretor"))).groupBy(F.col("filme_id").alias("id_filme_tmdb")).agg(
         F.min("sk_diretor").alias("sk_diretor"))
-    released = feeds_of(feeds, "atores_terror_moderno", "mestres_suspense").groupBy("filme_id").agg(
-        F.max(parse_iso_date(F.col("filme_data_lancamento"))).alias("__d"))
-    base = films.drop("orcamento", "receita").join(money.withColumnRenamed("filme_id", "id_filme_tmdb"), "id_filme_tmdb", "left") \
-        .join(ratings.withColumnRenamed("filme_id", "id_filme_tmdb"), "id_filme_tmdb", "left") \
-        .join(director_of.withColumnRenamed("filme_id", "id_filme_tmdb"), "id_filme_tmdb", "left") \
-        .join(released.withColumnRenamed("filme_id", "id_filme_tmdb"), "id_filme_tmdb", "left")
+    base = films.drop("orcamento", "receita").join(of_feeds, "id_filme_tmdb", "left").join(
+        director_of, "id_filme_tmdb", "left")
     release = F.coalesce(F.col("__d"), F.make_date(F.col("ano_lancamento"), F.lit(1), F.lit(1)))
     keyed = base.withColumn("__key", date_key(release)).join(
         dates.select(F.col("sk_data").alias("__key")).withColumn("__known", F.lit(True)), "__key", "left")
@@ -289,7 +302,7 @@ def fact_film(feeds: DataFrame, films: DataFrame, directors: DataFrame, dates: D
         "sk_filme", F.coalesce("sk_diretor", F.lit(0)).alias("sk_diretor"),
         F.when(F.col("__known"), F.col("__key")).otherwise(F.lit(0)).alias("sk_data_lancamento"),
         F.coalesce("__nota_feed", "nota_media", F.lit(0.0)).alias("nota_media_final"),
-        F.coalesce(F.col("numero_votos").cast("long"), F.col("__votos"), F.lit(0)).alias("numero_votos"),
+        F.coalesce(F.when(F.col("numero_votos") > 0, F.col("numero_votos")), "__votos", F.lit(0)).cast("long").alias("numero_votos"),
         orcamento.alias("orcamento"), receita.alias("receita"), (receita - orcamento).alias("lucro"))
 
 
@@ -350,6 +363,23 @@ def analysis_view(model: dict[str, DataFrame]) -> DataFrame:
         "nome_diretor", "nome_genero", "nome_artista", "genero_artista_participacao", "is_protagonista")
 
 
+def film_decade_trends(films: DataFrame, facts: DataFrame, genres: DataFrame) -> DataFrame:
+    """Films, ratings, box office and profit per release decade and genre.
+
+    ``genres`` names the genres of CSV films; a film counts once in each of its
+    genres, and under null without any.  Unrated films (0) count in no mean.
+    """
+    rated = F.col("nota_media_final") > 0
+    votes = F.sum(F.when(rated, F.col("numero_votos")))
+    joined = facts.join(films.select("sk_filme", "id_filme_movies", "ano_lancamento"), "sk_filme").join(
+        genres, "id_filme_movies", "left")
+    return joined.groupBy(decade_of(F.col("ano_lancamento")).cast("int").alias("decada"), "nome_genero").agg(
+        F.count("*").alias("n_filmes"), F.avg(F.when(rated, F.col("nota_media_final"))).alias("nota_media"),
+        (F.sum(F.when(rated, F.col("nota_media_final") * F.col("numero_votos"))) / F.when(votes > 0, votes)).alias(
+            "nota_ponderada"),
+        F.sum("receita").alias("receita_total"), F.sum("lucro").alias("lucro_total"))
+
+
 def coverage_report(model: dict[str, DataFrame]) -> DataFrame:
     """Films able to answer each dashboard question, and the rows of every model table."""
     film = model["dim_filme"].drop("orcamento", "receita")
@@ -449,6 +479,13 @@ def fact_film_job(spark: SparkSession, root: str) -> DataFrame:
     return fact_film(feeds, films, dim_director(feeds), dim_date(trusted, feeds))
 
 
+def film_decade_trends_job(spark: SparkSession, root: str) -> DataFrame:
+    trusted, feeds = model_inputs(spark, root, reuse=True)
+    films = persist_table("dim_filme", dim_film(trusted, feeds))
+    facts = fact_film(feeds, films, dim_director(feeds), dim_date(trusted, feeds))
+    return film_decade_trends(films, facts, bridge_film_genre(trusted))
+
+
 def analysis_view_job(spark: SparkSession, root: str) -> DataFrame:
     return analysis_view(build_model(*model_inputs(spark, root, reuse=True)))
 

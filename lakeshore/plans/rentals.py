@@ -41,6 +41,38 @@ def repair_rental_dates(log: DataFrame) -> DataFrame:
         parse_flexible_date(F.col("dataEntrega")).alias("data_entrega"))
 
 
+def rental_records(log: DataFrame) -> DataFrame:
+    """Every rental with repaired dates, times of day, mileage, daily terms and its keys."""
+    return one_row_per_rental(log).select(
+        "idLocacao", parse_flexible_date(F.col("dataLocacao")).alias("dataLocacao"), "horaLocacao",
+        parse_flexible_date(F.col("dataEntrega")).alias("dataEntrega"), "horaEntrega", "kmCarro", "qtdDiaria",
+        "vlrDiaria", "idCliente", "idCarro", "idVendedor")
+
+
+def rental_double_bookings(log: DataFrame) -> DataFrame:
+    """Pairs of rentals of one car whose periods overlap, with the stretch they share.
+
+    Of two overlapping rentals one starts while the other runs, so each start is
+    looked up among the days that the car's other rentals cover.  That finds each
+    pair once, and a car with very many rentals is compared day by day only.
+    """
+    def moment(side: str) -> F.Column:
+        return F.try_to_timestamp(F.concat_ws(" ", f"data{side}", f"hora{side}"), F.lit("yyyy-MM-dd H:mm"))
+
+    periods = rental_records(log).select("idCarro", "idLocacao", moment("Locacao").alias("inicio"),
+                                         moment("Entrega").alias("fim")).filter(F.col("inicio") < F.col("fim"))
+    starts = periods.withColumn("dia", F.to_date("inicio"))
+    running = periods.select(
+        "idCarro", F.col("idLocacao").alias("outra"), F.col("inicio").alias("desde"), F.col("fim").alias("ate"),
+        F.explode(F.sequence(F.to_date("inicio"), F.to_date("fim"))).alias("dia"))
+    pairs = starts.join(running, ["idCarro", "dia"]).filter(
+        (F.struct("desde", "outra") < F.struct("inicio", "idLocacao")) & (F.col("inicio") < F.col("ate")))
+    end = F.least("fim", "ate")
+    return pairs.select(
+        "idCarro", F.least("idLocacao", "outra").alias("idLocacao_a"), F.greatest("idLocacao", "outra").alias("idLocacao_b"),
+        "inicio", end.alias("fim"), F.timestamp_diff("MINUTE", F.col("inicio"), end).alias("minutos"))
+
+
 def _trimmed_fuel() -> F.Column:
     fuel = F.trim(F.col("tipoCombustivel"))
     return F.when(F.length(fuel) > 0, fuel)
@@ -167,9 +199,7 @@ def rental_star_model(log: DataFrame, out_root: str) -> dict[str, DataFrame]:
         "clientes": rental_dim_customer(log),
         "vendedores": sellers(log),
         "carros": cars(log, fuels),
-        "locacoes": rental_fact(log).select(
-            "idLocacao", "idCliente", "idCarro", "idVendedor", "dataLocacao", "dataEntrega",
-            "qtdDiaria", "vlrDiaria"),
+        "locacoes": rental_records(log),
         "dim_clientes": rental_dim_customer(log),
         "dim_vendedores": rental_dim_seller(log),
         "dim_carros": rental_dim_car(log, fuels),
@@ -194,6 +224,14 @@ def repair_rental_dates_job(spark: SparkSession, root: str) -> DataFrame:
     return repair_rental_dates(_log(spark, root))
 
 
+def rental_records_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_records(_log(spark, root))
+
+
+def rental_double_bookings_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_double_bookings(_log(spark, root))
+
+
 def rental_dim_fuel_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_dim_fuel(_log(spark, root))
 
