@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.session import checkpoint_root
+from lakeshore.session import checkpoint_root, work_path
 from lakeshore.sources.tables import table_path
 
 
@@ -26,6 +26,13 @@ def hold(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``hold``, as compressed Parquet: for wide frames of which later steps read a part of the columns."""
+    path = work_path(df.sparkSession, "held")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """Bytes of UTF-8 text in the whole table."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.frames import hold, read
+from lakeshore.llm.frames import hold, read, store
 
 #: Words are counted in so many buckets, which bounds what the driver and every task hold.
 BUCKETS = 1 << 16
+#: By so many of its rarest words a line is first compared with the earliest line only.
+FIRST_WORDS = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -67,16 +69,16 @@ def similar_to_earlier(docs: DataFrame, sets: DataFrame, rarity: Column, similar
     ``sets`` has one row for each set of words: its ``first`` line, its size ``n``, its
     ``sketch`` of parity bits, and its ``prefix``, the rarest words in the corpus-wide
     order.  Two similar sets share a word of their prefixes.  Lines are first compared
-    with the earliest line for each of their words, which settles nearly all lines of a
-    large group of near copies.  Only the others are compared with all lines.
+    with the earliest line for each of their rarest words, which settles nearly all
+    lines of a large group of near copies.  Only the others are compared with all lines.
     """
     explode = lambda lines: lines.select("first", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
-    words = explode(sets)
-    earliest = words.groupBy("word").agg(F.min(F.struct("first", "n", "sketch", "place")).alias("line")).select("word", "line.*")
-    near = _named(words, "b", "word").join(_named(earliest, "a", "word"), "word").where(_may_be_similar(similarity))
+    rarest = explode(sets.withColumn("prefix", F.slice("prefix", 1, FIRST_WORDS)))
+    earliest = rarest.groupBy("word").agg(F.min(F.struct("first", "n", "sketch", "place")).alias("line")).select("word", "line.*")
+    near = _named(rarest, "b", "word").join(_named(earliest, "a", "word"), "word").where(_may_be_similar(similarity))
     settled = hold(_verified(docs, near.select("first_a", "first_b").distinct(), rarity, similarity))
     rest = explode(sets.join(settled, "first", "left_anti"))
-    others = _named(words, "a", "word").join(_named(rest, "b", "word"), "word").where(_may_be_similar(similarity))
+    others = _named(explode(sets), "a", "word").join(_named(rest, "b", "word"), "word").where(_may_be_similar(similarity))
     return settled.unionByName(_verified(docs, hold(others.select("first_a", "first_b").distinct()), rarity, similarity))
 
 
@@ -104,15 +106,15 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     rarity = word_rarity(docs)
     n = F.size("words")
     # Exploding an array of one keeps Spark from working the words out anew for each column.
-    lines = hold(_lines(docs).select("doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).where(
+    lines = store(_lines(docs).select("doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).where(
         n >= least_words).select(
         "doc_id", "at", F.xxhash64("words").alias("set"), n.alias("n"),
         F.struct(_parity(0).alias("even"), _parity(1).alias("odd")).alias("sketch"),
         F.transform(F.slice("words", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1), lambda w: F.hash(w)).alias(
             "prefix")))
-    sets = lines.groupBy("set").agg(
+    sets = store(lines.groupBy("set").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines"),
-        F.min(F.struct("n", "sketch", "prefix")).alias("line")).select("set", "first", "lines", "line.*")
+        F.min(F.struct("n", "sketch", "prefix")).alias("line")).select("set", "first", "lines", "line.*"))
     preceded = similar_to_earlier(docs, sets, rarity, similarity).withColumn("preceded", F.lit(True))
     removed = sets.select("set", "first", "lines").join(preceded, "first", "left").where("lines > 1 or preceded")
     return lines.select("set", "doc_id", "at").join(removed, "set").where(
