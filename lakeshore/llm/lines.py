@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.frames import hold, read, store
 
-#: Words are counted in so many buckets, which bounds what the driver and every task hold.
+#: Words are counted in so many buckets (a power of two), which bounds what the driver and every task hold.
 BUCKETS = 1 << 16
 #: By so many of its rarest words a line is first compared with the earliest line only.
 FIRST_WORDS = 4
+#: At most so many numbers of 64 bits tell tasks which lines are asked for.
+MARKS = 1 << 17
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -18,12 +20,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _bucket(word: Column) -> Column:
-    return F.pmod(word, F.lit(BUCKETS)).cast("int")
+    return word.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def word_rarity(docs: DataFrame) -> Column:
     """For each bucket of words how common it is in all texts, on a scale of quarter doublings."""
-    words = _lines(docs).select(F.explode(F.split("line", " ")).alias("word"))
+    words = docs.where("doc_id is not null").select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
     scale = [0] * BUCKETS
     for bucket, common in counts.select("bucket", F.round(4 * F.log2("count")).cast("int")).collect():
@@ -38,11 +40,15 @@ def _words(line: Column, rarity: Column) -> Column:
         F.get(rarity, _bucket(h)).cast("long"), 55).bitwiseOR(F.shiftrightunsigned(h, 9)))))
 
 
+def _bit(number: Column) -> Column:
+    """A number of 64 bits with only that bit set which the lowest six bits of ``number`` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int"))
+
+
 def _parity(half: int) -> Column:
     """For each 64th of the words with an even or odd hash, whether their number is odd."""
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(w, 1).bitwiseAND(F.lit(63)).cast("int"))
     return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: F.when(
-        w.bitwiseAND(F.lit(1)) == half, bits.bitwiseXOR(bit(w))).otherwise(bits))
+        w.bitwiseAND(F.lit(1)) == half, bits.bitwiseXOR(_bit(F.shiftright(w, 1)))).otherwise(bits))
 
 
 def _may_be_similar(similarity: float) -> Column:
@@ -52,10 +58,11 @@ def _may_be_similar(similarity: float) -> Column:
     never more than words do, rule out all but a few pairs that are not.
     """
     c = F.col
-    differing = sum((F.bit_count(c(f"sketch_a.{half}").bitwiseXOR(c(f"sketch_b.{half}"))) for half in ("even", "odd")), F.lit(0))
+    differing = sum((F.bit_count(c(f"{half}_a").bitwiseXOR(c(f"{half}_b"))) for half in ("even", "odd")), F.lit(0))
+    earlier = (c("doc_id_a") < c("doc_id_b")) | ((c("doc_id_a") == c("doc_id_b")) & (c("at_a") < c("at_b")))
     shared = F.ceil((c("n_a") + c("n_b")) * (similarity / (1 + similarity)) - 1e-9)
     possible = F.least("place_a", "place_b") + F.least(c("n_a") - c("place_a"), c("n_b") - c("place_b"))
-    return ((c("first_a") < c("first_b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
+    return (earlier & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
             & (possible >= shared) & (differing <= c("n_a") + c("n_b") - 2 * shared))
 
 
@@ -63,37 +70,65 @@ def _named(df: DataFrame, side: str, *keys: str) -> DataFrame:
     return df.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in df.columns if c not in keys])
 
 
-def similar_to_earlier(docs: DataFrame, sets: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+def similar_to_earlier(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``first``: the places of lines that are similar to an earlier line with other words.
 
     ``sets`` has one row for each set of words: its ``first`` line, its size ``n``, its
-    ``sketch`` of parity bits, and its ``prefix``, the rarest words in the corpus-wide
+    parity bits ``even`` and ``odd``, and its ``prefix``, the rarest words in the corpus-wide
     order.  Two similar sets share a word of their prefixes.  Lines are first compared
     with the earliest line for each of their rarest words, which settles nearly all
     lines of a large group of near copies.  Only the others are compared with all lines.
     """
-    explode = lambda lines: lines.select("first", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+    # Single columns make far smaller rows than nested ones, and these are the most numerous rows.
+    explode = lambda lines: lines.select("first.doc_id", "first.at", "n", "even", "odd", F.posexplode("prefix").alias("place", "word"))
     rarest = explode(sets.withColumn("prefix", F.slice("prefix", 1, FIRST_WORDS)))
-    earliest = rarest.groupBy("word").agg(F.min(F.struct("first", "n", "sketch", "place")).alias("line")).select("word", "line.*")
-    near = _named(rarest, "b", "word").join(_named(earliest, "a", "word"), "word").where(_may_be_similar(similarity))
-    settled = hold(_verified(docs, near.select("first_a", "first_b").distinct(), rarity, similarity))
+    earliest = rarest.groupBy("word").agg(F.min(F.struct("doc_id", "at", "n", "even", "odd", "place")).alias("line")).select("word", "line.*")
+    settled = hold(_verified(docs, _candidates(earliest, rarest, similarity), similarity))
     rest = explode(sets.join(settled, "first", "left_anti"))
-    others = _named(explode(sets), "a", "word").join(_named(rest, "b", "word"), "word").where(_may_be_similar(similarity))
-    return settled.unionByName(_verified(docs, hold(others.select("first_a", "first_b").distinct()), rarity, similarity))
-
-
-def _verified(docs: DataFrame, pairs: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """``first``: the later lines of those pairs whose words reach the Jaccard similarity."""
-    asked = pairs.select(F.explode(F.array("first_a", "first_b")).alias("line")).distinct().groupBy(
-        F.col("line.doc_id").alias("asked_from")).agg(F.collect_list("line.at").alias("asked"))
-    words = docs.select("doc_id", "text").join(asked, F.col("doc_id") == F.col("asked_from")).select(
-        "doc_id", "asked", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
-        F.array_contains("asked", F.col("at"))).select(
-        F.struct("doc_id", "at").alias("first"), F.explode(F.array(_words(F.col("line"), rarity))).alias("words"))
+    return settled.unionByName(_verified(docs, _candidates(explode(sets), rest, similarity), similarity))
+
+
+def _candidates(earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
+    """``first_a, first_b``: lines with a common word in their prefixes that may be similar."""
+    pairs = _named(earlier, "a", "word").join(_named(later, "b", "word"), "word").where(_may_be_similar(similarity))
+    return hold(pairs.select(*[F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"at_{side}").alias("at")).alias(
+        f"first_{side}") for side in "ab"]).distinct())
+
+
+def _asked_for(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``line, text``: the lines of the documents that are in ``asked``, once for each row that has them.
+
+    A bit for each 64th part of a bucket of lines keeps nearly all others out of the join.
+    """
+    size = min(MARKS, max(1, asked.count() // 8))
+    place = F.xxhash64("line.doc_id", "line.at")
+    bucket = F.pmod(F.shiftright(place, 6), F.lit(size)).cast("int")
+    marks = [0] * size
+    for at, bits in asked.groupBy(bucket.alias("bucket")).agg(F.bit_or(_bit(place)).alias("bits")).collect():
+        marks[at] = bits
+    marked = F.get(F.split(F.lit(",".join(map(str, marks))), ",").cast("array<long>"), bucket).bitwiseAND(_bit(place)) != 0
+    lines = _lines(docs).select(F.struct("doc_id", "at").alias("line"), F.col("line").alias("text"))
+    return lines.where(marked).join(asked, "line")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``first``: the later lines of those pairs whose words reach the Jaccard similarity.
+
+    Each later line is checked against its earliest candidate first, which is enough for
+    nearly all copies, so few words have to travel for the other pairs.
+    """
+    asked = hold(pairs.select(F.explode(F.array("first_a", "first_b")).alias("line")).distinct())
+    words = hold(_asked_for(docs, asked).select(F.col("line").alias("first"), F.array_distinct(
+        F.transform(F.split("text", " "), lambda w: F.xxhash64(w))).alias("words")))
     shared = F.size(F.array_intersect("words_a", "words_b"))
-    return pairs.join(_named(words, "a"), "first_a").join(_named(words, "b"), "first_b").where(
-        shared >= similarity * (F.size("words_a") + F.size("words_b") - shared) - 1e-9).select(
-        F.col("first_b").alias("first")).distinct()
+
+    def similar(some: DataFrame) -> DataFrame:
+        return some.join(_named(words, "a"), "first_a").join(_named(words, "b"), "first_b").where(
+            shared >= similarity * (F.size("words_a") + F.size("words_b") - shared) - 1e-9).select("first_b").distinct()
+
+    found = hold(similar(pairs.groupBy("first_b").agg(F.min("first_a").alias("first_a"))))
+    others = similar(pairs.join(found, "first_b", "left_anti"))
+    return found.unionByName(others).select(F.col("first_b").alias("first"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -109,13 +144,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     lines = store(_lines(docs).select("doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).where(
         n >= least_words).select(
         "doc_id", "at", F.xxhash64("words").alias("set"), n.alias("n"),
-        F.struct(_parity(0).alias("even"), _parity(1).alias("odd")).alias("sketch"),
+        _parity(0).alias("even"), _parity(1).alias("odd"),
         F.transform(F.slice("words", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1), lambda w: F.hash(w)).alias(
             "prefix")))
     sets = store(lines.groupBy("set").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines"),
-        F.min(F.struct("n", "sketch", "prefix")).alias("line")).select("set", "first", "lines", "line.*"))
-    preceded = similar_to_earlier(docs, sets, rarity, similarity).withColumn("preceded", F.lit(True))
+        F.min(F.struct("n", "even", "odd", "prefix")).alias("line")).select("set", "first", "lines", "line.*"))
+    preceded = similar_to_earlier(docs, sets, similarity).withColumn("preceded", F.lit(True))
     removed = sets.select("set", "first", "lines").join(preceded, "first", "left").where("lines > 1 or preceded")
     return lines.select("set", "doc_id", "at").join(removed, "set").where(
         F.col("preceded").isNotNull() | (F.struct("doc_id", "at") > F.col("first"))).select("doc_id", "at")
