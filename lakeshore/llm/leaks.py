@@ -18,7 +18,7 @@ from lakeshore.llm.languages import WORDS
 #: Words in half a passage; dimensions of the latent space; benchmark items searched at once.
 HALF, RANK, ITEMS = 32, 256, 5000
 #: Words multiplied at a time.
-CHUNK = 1 << 16
+CHUNK = 1 << 14
 
 
 class Items(NamedTuple):
@@ -109,12 +109,15 @@ def latent_space(docs: DataFrame, items: Items, weights: np.ndarray) -> np.ndarr
 
     def multiply(words: np.ndarray, halves: np.ndarray, into: np.ndarray) -> None:
         use = weights[words] > 0
-        for at in range(0, int(use.sum()), CHUNK):
-            some, half = words[use][at:at + CHUNK], halves[use][at:at + CHUNK]
+        words, halves = words[use], halves[use]
+        for at in range(0, len(words), CHUNK):
+            some, half = words[at:at + CHUNK], halves[at:at + CHUNK]
             first, passages = _passages(some, half, weighted)
+            place = np.cumsum(np.append(False, half[1:] != half[:-1]))
+            half = np.unique(half)
             both = passages[np.searchsorted(first, half)] + passages[np.searchsorted(first, half - 1)]
             order = np.argsort(some, kind="stable")
-            word, sums = _sums(both[order], some[order])
+            word, sums = _sums(both[place[order]], some[order])
             into[word] += sums
 
     def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,6 +169,8 @@ def _find(docs: DataFrame, items: Items, common: float, similarity: float, share
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, weights, vectors, wanted, owner = known.value
+        rare = [own[weights[own] > 0] for own in items.words]
+        present = np.zeros(len(weights) + 1, bool)  # the last place is for words of no item
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
@@ -180,10 +185,15 @@ def _find(docs: DataFrame, items: Items, common: float, similarity: float, share
                         item = int(owner[q])
                         own, start = items.words[item], int(first[p]) * HALF
                         region = words[max(0, start - len(own)):start + 2 * HALF + len(own)]
-                        rare = weights[own] > 0
+                        # A common subsequence has no more words than occur in both, which rules out most candidates.
+                        present[region] = True
+                        possible = all(np.count_nonzero(present[part]) >= shared * len(part) - 1e-9 for part in (rare[item], own))
+                        present[region] = False
+                        if not possible:
+                            continue
                         share = common_subsequence(own, region) / len(own)
-                        if rare.any():  # common words alone agree by chance
-                            share = min(share, common_subsequence(own[rare], region[(region >= 0) & (weights[region] > 0)]) / rare.sum())
+                        if len(rare[item]):  # common words alone agree by chance
+                            share = min(share, common_subsequence(rare[item], region[(region >= 0) & (weights[region] > 0)]) / len(rare[item]))
                         if share >= shared and np.isin(items.answers[item], region).all():
                             best[item] = max(best.get(item, (0.0, 0.0)), (share, float(cosines[p, q])))
                 rows += [(doc, items.ids[i], share, cosine) for i, (share, cosine) in best.items()]
