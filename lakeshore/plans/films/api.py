@@ -11,7 +11,7 @@ as a list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import parse_iso_date
@@ -38,6 +38,21 @@ def latest_films(films: DataFrame) -> DataFrame:
     return keep_best(films, ["id"], [F.col("fetched_at")])
 
 
+def film_version_history(films: DataFrame) -> DataFrame:
+    """Every version of each film's record, with the time it was valid and the fetches it covers."""
+    fetches = films.dropDuplicates(["id", "fetched_at"])
+    in_time = Window.partitionBy("id").orderBy("fetched_at")
+    record = F.struct(*[c for c in films.columns if c not in ("id", "fetched_at")])
+    changed = F.lag("fetched_at").over(in_time).isNull() | ~record.eqNullSafe(F.lag(record).over(in_time))
+    numbered = fetches.withColumn("changed", changed.cast("int")).withColumn("versao", F.sum("changed").over(in_time).cast("int"))
+    shown = ["title", "release_date", "certification", "vote_average", "vote_count", "budget", "revenue"]
+    versions = numbered.groupBy("id", "versao").agg(
+        F.min("fetched_at").alias("valido_de"), F.count("*").alias("n_coletas"),
+        F.min_by(F.struct(*shown), "fetched_at").alias("record"))
+    until = F.lead("valido_de").over(Window.partitionBy("id").orderBy("versao"))
+    return versions.select("id", "versao", "valido_de", until.alias("valido_ate"), "n_coletas", "record.*")
+
+
 def best_film_record(films: DataFrame) -> DataFrame:
     """One row per id: most voted, then best rated, then highest revenue, then latest fetch."""
     return keep_best(films, ["id"], [F.col("vote_count"), F.col("vote_average"), F.col("revenue"),
@@ -249,6 +264,10 @@ def _credits(spark, root):
     return read_table(spark, root, "api_credits")
 
 
+def film_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return film_version_history(read_table(spark, root, "api_films"))
+
+
 def best_film_record_job(spark: SparkSession, root: str) -> DataFrame:
     return best_film_record(_films(spark, root))
 

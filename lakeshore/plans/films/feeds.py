@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.session import is_local, local_path, work_path
+from lakeshore.sources.sinks import sink_parquet
 from lakeshore.sources.tables import read_table
 
 # The six datasets the extract publishes.
@@ -126,6 +127,31 @@ def late_landings(docs: DataFrame) -> DataFrame:
         "dias_atraso", F.datediff("data_chegada", "data_pasta"))
 
 
+def is_json(body: F.Column) -> F.Column:
+    """Whether a text as a whole is one JSON value.
+
+    Spark's JSON functions ignore what follows the first value.  As an element of an
+    array, the text has to leave that array open for the elements after it.
+    """
+    length = lambda rest: F.json_array_length(F.concat(F.lit("["), body, F.lit(rest)))
+    return F.coalesce((length("]") == 1) & (length(",0]") == 2), F.lit(False))
+
+
+def _has_error() -> F.Column:
+    return F.coalesce(F.array_contains(F.json_object_keys("body"), "erro"), F.lit(False))
+
+
+def feed_quarantine(docs: DataFrame) -> DataFrame:
+    """Documents that give no trusted rows, with the reason (``motivo``) and their unchanged body."""
+    used = flatten_feeds(docs).select("path").distinct()
+    known = F.coalesce(F.col("dataset").isin(*KNOWN_DATASETS), F.lit(False))
+    reason = (F.when(~known, "dataset desconhecido").when(~is_json(F.col("body")), "json inválido")
+              .when(_has_error(), "erro").otherwise("vazio"))
+    return with_dataset(docs).join(used, "path", "left_anti").withColumn("motivo", reason).select(
+        "path", "dataset", "landed_at", "motivo",
+        F.when(F.col("motivo") == "erro", F.get_json_object("body", "$.erro")).alias("mensagem"), "body")
+
+
 def _entry_cols(entry: F.Column) -> list[F.Column]:
     return [entry["id"].alias("filme_id"), entry["title"].alias("filme_titulo"),
             entry["release_date"].alias("filme_data_lancamento"),
@@ -136,9 +162,7 @@ def _entry_cols(entry: F.Column) -> list[F.Column]:
 def flatten_feeds(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One row per film entry per document, for all six dataset shapes."""
     named = with_dataset(docs).filter(F.col("dataset").isin(*KNOWN_DATASETS))
-    has_error = F.coalesce(F.array_contains(F.json_object_keys("body"), "erro"), F.lit(False))
-    # Spark's JSON reader accepts text after the document's end; such files are not valid JSON.
-    valid = named.filter(F.col("body").rlike(r"[}\]]\s*\z") & ~has_error)
+    valid = named.filter(is_json(F.col("body")) & ~_has_error())
     carry = ["path", "dataset", *keep]
 
     actors = (valid.filter(F.col("dataset") == "atores_terror_moderno")
@@ -214,6 +238,12 @@ def late_landings_job(spark: SparkSession, root: str) -> DataFrame:
     return late_landings(_docs(spark, root))
 
 
+def feed_quarantine_job(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
+    """Replace the quarantine table and return its rows without the bodies."""
+    path = sink_parquet(feed_quarantine(_docs(spark, root)), quarantine_root or work_path(spark), "quarantine")
+    return spark.read.parquet(path).drop("body")
+
+
 def trusted_feeds_job(spark: SparkSession, root: str, trusted_root: str | None = None) -> DataFrame:
     """Flatten every document; also write the trusted table per dataset and landing date."""
     docs = _docs(spark, root)

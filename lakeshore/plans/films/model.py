@@ -154,7 +154,7 @@ def dim_date(trusted: DataFrame, feeds: DataFrame) -> DataFrame:
         F.concat(decade_of(F.year(d)).cast("string"), F.lit("s")).alias("decada"))
 
 
-def _mode(rows: DataFrame, key: str, attrs: dict[str, str]) -> DataFrame:
+def most_frequent(rows: DataFrame, key: str, attrs: dict[str, str]) -> DataFrame:
     """Most frequent non-null value of each attribute per key, ties to the smallest value."""
     stacked = rows.select(key, F.explode(F.array(*[
         F.struct(F.lit(out).alias("a"),
@@ -176,7 +176,7 @@ def dim_artist(trusted: DataFrame, feeds: DataFrame) -> DataFrame:
         "ano_nascimento", "ano_falecimento",
         F.regexp_replace("titulos_mais_conhecidos", "tt", "").alias("titulos")).filter(
         F.length("nome_artista") > 0)
-    modes = _mode(csv_rows, "nome_artista", {
+    modes = most_frequent(csv_rows, "nome_artista", {
         "tipo_artista": "profissao", "genero_artista_padrao": "genero_artista",
         "ano_nascimento": "ano_nascimento", "ano_falecimento": "ano_falecimento",
         "titulos_mais_conhecidos": "titulos"}).withColumn("__csv", F.lit(True))
