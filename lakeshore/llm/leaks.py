@@ -62,8 +62,14 @@ def _batches(batches: Iterator[pa.RecordBatch], numbers: dict[bytes, int]) -> It
         yield np.concatenate(words), np.concatenate(halves)
 
 
-def word_weights(docs: DataFrame, items: Items, common: float) -> np.ndarray:
-    """Inverse passage frequency of each benchmark word over all documents; 0 for words that are too common."""
+def word_weights(docs: DataFrame, items: Items, common: float) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each benchmark word, never 0, and whether it is common.
+
+    A word weighs its inverse frequency in the passages of all documents or in the
+    items, whichever is more: an item that many documents hold makes its own words
+    frequent there, but not in the benchmark.  For the same reason only words that are
+    frequent in both are common.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(items.numbers)
         total = np.zeros(n + 1, np.int64)
@@ -76,8 +82,10 @@ def word_weights(docs: DataFrame, items: Items, common: float) -> np.ndarray:
     rows = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(len(items.numbers) + 1)
     seen[rows["word"]] = rows["n"]
-    passages = max(seen[-1], 1)
-    return np.where(seen[:-1] <= max(common * passages, 1), np.log((passages + 1) / (seen[:-1] + 1)) + 0.1, 0)
+    held = np.bincount(np.concatenate([np.unique(words) for words in items.words]), minlength=len(items.numbers))
+    frequencies = ((seen[:-1], max(seen[-1], 1)), (held, len(items.words)))
+    weights = np.max([np.log((total + 1) / (n + 1)) + 0.1 for n, total in frequencies], axis=0)
+    return np.maximum(weights, 0.1), np.all([n > max(common * total, 1) for n, total in frequencies], axis=0)
 
 
 def _sums(rows: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +116,6 @@ def latent_space(docs: DataFrame, items: Items, weights: np.ndarray) -> np.ndarr
     weighted = (weights[:, None] * start).astype(np.float32)
 
     def multiply(words: np.ndarray, halves: np.ndarray, into: np.ndarray) -> None:
-        use = weights[words] > 0
-        words, halves = words[use], halves[use]
         for at in range(0, len(words), CHUNK):
             some, half = words[at:at + CHUNK], halves[at:at + CHUNK]
             first, passages = _passages(some, half, weighted)
@@ -160,22 +166,22 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _find(docs: DataFrame, items: Items, common: float, similarity: float, shared: float) -> DataFrame:
-    weights = word_weights(docs, items, common)
+    weights, frequent = word_weights(docs, items, common)
     vectors = latent_space(docs, items, weights)
     pieces = [(i, part) for i, words in enumerate(items.words) for part in np.array_split(words, -(-len(words) // (2 * HALF)))]
     wanted = _unit(np.array([vectors[p].sum(0) for _, p in pieces]))
     owner = np.array([i for i, _ in pieces])
-    known = docs.sparkSession.sparkContext.broadcast((items, weights, vectors, wanted, owner))
+    known = docs.sparkSession.sparkContext.broadcast((items, frequent, vectors, wanted, owner))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights, vectors, wanted, owner = known.value
-        rare = [own[weights[own] > 0] for own in items.words]
-        present = np.zeros(len(weights) + 1, bool)  # the last place is for words of no item
+        items, frequent, vectors, wanted, owner = known.value
+        rare = [own[~frequent[own]] for own in items.words]
+        present = np.zeros(len(frequent) + 1, bool)  # the last place is for words of no item
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = _numbered(text, items.numbers)
-                at = np.flatnonzero((words >= 0) & (weights[words] > 0))
+                at = np.flatnonzero(words >= 0)
                 best: dict[int, tuple[float, float]] = {}
                 for cut in range(0, len(at), CHUNK):
                     some = at[max(0, cut - 2 * HALF):cut + CHUNK]
@@ -193,7 +199,7 @@ def _find(docs: DataFrame, items: Items, common: float, similarity: float, share
                             continue
                         share = common_subsequence(own, region) / len(own)
                         if len(rare[item]):  # common words alone agree by chance
-                            share = min(share, common_subsequence(rare[item], region[(region >= 0) & (weights[region] > 0)]) / len(rare[item]))
+                            share = min(share, common_subsequence(rare[item], region[(region >= 0) & ~frequent[region]]) / len(rare[item]))
                         if share >= shared and np.isin(items.answers[item], region).all():
                             best[item] = max(best.get(item, (0.0, 0.0)), (share, float(cosines[p, q])))
                 rows += [(doc, items.ids[i], share, cosine) for i, (share, cosine) in best.items()]
@@ -213,8 +219,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, common: float = 0.02, simi
     vectors; passages with a cosine of at least ``similarity`` are candidates.  A
     candidate holds the item if a common subsequence has at least the share ``shared``
     of the item's words, and also of those that are not common, and, where the benchmark has an ``answer``, all its words are
-    there too.  Words in more than the share ``common`` of all passages have no weight
-    in the search.  Documents or items that are null or have no words match nothing,
+    there too.  Common words are those in more than the share ``common`` of all passages
+    and of all items.  Documents or items that are null or have no words match nothing,
     and every row that repeats a document has rows of its own.
 
     The benchmark is the smaller side: ``ITEMS`` of its items are searched at a time, so

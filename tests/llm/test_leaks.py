@@ -28,6 +28,20 @@ def test_finds_copied_and_reworded_items_only(spark):
     assert got == planted
 
 
+def test_finds_an_item_that_a_third_of_the_documents_hold(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 4))) for _ in range(4000)]
+    text = lambda n: " ".join(words[rng.randrange(rng.choice([40, 4000]))] for _ in range(n))
+    items = [(i, text(25)) for i in range(40)]
+    reworded = items[1][1].split()
+    reworded[::6] = ["other"] * len(reworded[::6])
+    for held in (items[0][1], " ".join(reworded)):
+        docs = [(doc, f"{text(100)} {held if doc % 3 == 0 else ''} {text(100)}") for doc in range(300)]
+        found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+        item = 0 if held == items[0][1] else 1
+        assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(doc, item) for doc in range(0, 300, 3)}
+
+
 def test_answers_have_to_be_there(spark):
     question = "which deep cold lake lies between the two oldest mountain ranges of that country"
     docs = spark.createDataFrame([(1, f"{question} it is Baikal"), (2, question), (3, "nothing else here")], "doc_id long, text string")
