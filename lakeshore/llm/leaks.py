@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lakeshore.llm.frames import read
 from lakeshore.llm.languages import WORDS
 
+#: Letters in lower case, and digits; all other ASCII characters separate words.
+WORDS_AND_NUMBERS = bytes(c if 48 <= c <= 57 else WORDS[c] for c in range(256))
 #: Words in half a passage; dimensions of the latent space; benchmark items searched at once.
 HALF, RANK, ITEMS = 32, 256, 5000
 #: Words multiplied at a time.
@@ -29,7 +31,7 @@ class Items(NamedTuple):
 
 
 def _split(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(WORDS).split()
+    return (text or "").encode("utf-8", "replace").translate(WORDS_AND_NUMBERS).split()
 
 
 def _numbered(text: str | None, numbers: dict[bytes, int]) -> np.ndarray:
@@ -176,6 +178,9 @@ def _find(docs: DataFrame, items: Items, common: float, similarity: float, share
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, frequent, vectors, wanted, owner = known.value
         rare = [own[~frequent[own]] for own in items.words]
+        is_number = np.zeros(len(frequent) + 1, bool)
+        is_number[[i for word, i in items.numbers.items() if word.isdigit()]] = True
+        figures = [own[is_number[own]] for own in items.words]
         present = np.zeros(len(frequent) + 1, bool)  # the last place is for words of no item
         for batch in batches:
             rows = []
@@ -193,13 +198,15 @@ def _find(docs: DataFrame, items: Items, common: float, similarity: float, share
                         region = words[max(0, start - len(own)):start + 2 * HALF + len(own)]
                         # A common subsequence has no more words than occur in both, which rules out most candidates.
                         present[region] = True
-                        possible = all(np.count_nonzero(present[part]) >= shared * len(part) - 1e-9 for part in (rare[item], own))
+                        possible = all(np.count_nonzero(present[part]) >= shared * len(part) - 1e-9 for part in (rare[item], figures[item], own))
                         present[region] = False
                         if not possible:
                             continue
                         share = common_subsequence(own, region) / len(own)
                         if len(rare[item]):  # common words alone agree by chance
                             share = min(share, common_subsequence(rare[item], region[(region >= 0) & ~frequent[region]]) / len(rare[item]))
+                        if len(figures[item]):  # items of one form differ only in their numbers
+                            share = min(share, common_subsequence(figures[item], region[is_number[region]]) / len(figures[item]))
                         if share >= shared and np.isin(items.answers[item], region).all():
                             best[item] = max(best.get(item, (0.0, 0.0)), (share, float(cosines[p, q])))
                 rows += [(doc, items.ids[i], share, cosine) for i, (share, cosine) in best.items()]
@@ -218,8 +225,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, common: float = 0.02, simi
     Passages of the documents and the items meet in a latent space of their TF-IDF
     vectors; passages with a cosine of at least ``similarity`` are candidates.  A
     candidate holds the item if a common subsequence has at least the share ``shared``
-    of the item's words, and also of those that are not common, and, where the benchmark has an ``answer``, all its words are
-    there too.  Common words are those in more than the share ``common`` of all passages
+    of the item's words, also of those that are not common and of its numbers, and, where the benchmark has an ``answer``,
+    all its words are there too.  Common words are those in more than the share ``common`` of all passages
     and of all items.  Documents or items that are null or have no words match nothing,
     and every row that repeats a document has rows of its own.
 

@@ -49,6 +49,16 @@ def test_answers_have_to_be_there(spark):
     assert [(r["doc_id"], r["item_id"]) for r in find_leaks(docs, items, common=1.0).collect()] == [(1, 7)]
 
 
+def test_numbers_tell_items_and_answers_apart(spark):
+    question = "a farmer sells {} sheep and {} goats at the market how many animals are left of the herd"
+    items = [(1, question.format(12, 30), "58"), (2, question.format(45, 7), "48"), (3, "17 + 25 * 3 - 8 =", "84"), (4, "16 + 21 * 5 - 9 =", "112")]
+    docs = [(1, question.format(12, 30) + " 58"), (2, question.format(12, 30) + " 61"), (3, question.format(45, 7) + " 48"),
+            (4, question.format(99, 98) + " 58 48"), (5, "they wrote 17 + 25 * 3 - 8 = 84 on the wall")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string, answer string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (3, 2), (5, 3)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text")], "item_id long, text string")
