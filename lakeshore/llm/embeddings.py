@@ -124,7 +124,8 @@ def linked_vectors(units: DataFrame, similarity: float) -> DataFrame:
     homes, guests = (F.get(F.array(*map(F.lit, b)), F.col("cell")) for b in blocks)
     number = lambda n: F.pmod(F.xxhash64("row"), n).cast("int")
     at_home = F.col("cell") == F.col("home")
-    grid = members.withColumn("block", F.when(at_home, number(homes)).otherwise(homes + number(guests))).withColumn(
+    # Equal starting vectors leave cells where nobody is at home, so their guests have nobody to meet.
+    grid = members.where(at_home | (homes > 0)).withColumn("block", F.when(at_home, number(homes)).otherwise(homes + number(guests))).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.when(at_home, homes + guests).otherwise(homes) - 1))).withColumns({
             "low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return grid.select("cell", "low", "high", "block", "row", "unit", "home", "guest").groupBy("cell", "low", "high").applyInArrow(

@@ -34,6 +34,18 @@ def test_matches_comparison_of_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicate_vectors(frame).collect())) == expected(rows)
 
 
+def test_links_of_many_exact_copies(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(6000, 8))
+    data[:, 0] = -abs(data[:, 0])
+    data[::3] = np.eye(8)[0]
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(frame).collect()}
+    assert got == dict(enumerate(links.tolist()))
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([(5, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in near_duplicate_vectors(frame).collect()] == [(5, 0, 5, True)]
