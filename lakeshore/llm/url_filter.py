@@ -37,22 +37,27 @@ def _known_shape(path: Column) -> Column:
         s.rlike("[0-9]"), F.concat(F.lit("*"), F.regexp_extract(s, r"(\.[A-Za-z]+)$", 1))).otherwise(s))
 
 
-def path_templates(urls: DataFrame, children: int, share: float) -> DataFrame:
+def path_templates(urls: DataFrame, children: int, share: float, least: int) -> DataFrame:
     """``host, shape, template, good, bad, pages``: the template of every path shape of every host.
 
     ``shape`` is the path with numbered segments replaced.  A further segment becomes
     ``*`` where its parent has over ``children`` different ones and this one holds
     less than ``share`` of the parent's pages: it names an item, not a section.
+    Segments whose pages are all labelled stay as they are if their parent has fewer
+    than ``least`` of them: a few exceptions say nothing about the others.
     """
     shapes = hold(urls.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count_if(F.col("verdict") == "allow").alias("good"),
         F.count_if(F.col("verdict") == "block").alias("bad")))
-    nodes = shapes.select("host", "shape", "pages", F.posexplode("shape").alias("depth", "segment")).withColumn(
+    nodes = shapes.select("host", "shape", "pages", (F.col("good") + F.col("bad")).alias("labelled"), F.posexplode("shape").alias("depth", "segment")).withColumn(
         "parent", F.xxhash64(F.slice("shape", F.lit(1), F.col("depth"))))
-    counted = nodes.groupBy("host", "depth", "parent", "segment").agg(F.sum("pages").alias("n"))
-    parents = counted.groupBy("host", "depth", "parent").agg(F.count("*").alias("kinds"), F.sum("n").alias("all"))
+    counted = nodes.groupBy("host", "depth", "parent", "segment").agg(
+        F.sum("pages").alias("n"), (F.sum("labelled") == F.sum("pages")).alias("decided"))
+    parents = counted.groupBy("host", "depth", "parent").agg(
+        F.count("*").alias("kinds"), F.sum("n").alias("all"), F.count_if("decided").alias("all_decided"))
     items = counted.join(parents, ["host", "depth", "parent"]).where(
-        (F.col("kinds") > children) & (F.col("n") < share * F.col("all")) & (F.col("segment") != "")).select(
+        (F.col("kinds") > children) & (F.col("n") < share * F.col("all")) & (F.col("segment") != "")
+        & (~F.col("decided") | (F.col("all_decided") >= least))).select(
         "host", "depth", "parent", "segment", F.lit("*").alias("star"))
     general = nodes.join(items, ["host", "depth", "parent", "segment"], "left").groupBy("host", "shape").agg(
         F.array_sort(F.collect_list(F.struct("depth", F.coalesce("star", "segment").alias("segment")))).alias("path"))
@@ -64,8 +69,10 @@ def template_purity(templates: DataFrame, least: int, apart: float, weight: floa
 
     Sections of one host that hold the same kind of pages are pooled if each has
     ``least`` labelled pages and its blocked share is within ``apart`` standard
-    errors of the pooled one.  The share is smoothed towards one half by ``weight``
-    pages, so a template without labels is neither good nor bad.
+    errors of the pooled one.  A template without labels takes those of the same
+    template on other hosts if at least ``least`` hosts have some and it names a
+    section.  The share is smoothed towards one half by ``weight`` pages, so a template
+    without any labels is neither good nor bad.
     """
     branches = templates.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).withColumn(
         "labelled", F.col("good") + F.col("bad")).withColumn("kind", F.slice("template", 3, F.size("template")))
@@ -79,7 +86,13 @@ def template_purity(templates: DataFrame, least: int, apart: float, weight: floa
     similar = F.coalesce(enough & (F.abs(F.col("bad") / F.col("labelled") - mean) <= apart * error), F.lit(False))
     bad = F.when(similar, F.col("all_bad")).otherwise(F.col("bad"))
     labelled = F.when(similar, F.col("all_labelled")).otherwise(F.col("labelled"))
-    return pooled.select("host", "template", ((bad + weight / 2) / (labelled + weight)).alias("purity"))
+    names_section = F.exists("template", lambda s: (s != "") & ~F.startswith(s, F.lit("*")))
+    elsewhere = branches.where((F.col("labelled") > 0) & names_section).groupBy("template").agg(
+        F.sum("bad").alias("bad_elsewhere"), F.sum("labelled").alias("labelled_elsewhere"), F.count("*").alias("hosts")).where(
+        F.col("hosts") >= least).drop("hosts")
+    own = pooled.select("host", "template", bad.alias("bad"), labelled.alias("labelled")).join(elsewhere, "template", "left")
+    found = lambda name: F.when(F.col("labelled") == 0, F.coalesce(f"{name}_elsewhere", F.lit(0))).otherwise(F.col(name))
+    return own.select("host", "template", ((found("bad") + weight / 2) / (found("labelled") + weight)).alias("purity"))
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str] | None = None, children: int = 50, share: float = 0.02,
@@ -88,8 +101,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] | None = None, children:
 
     The longest rule that fits decides.  The urls that rules decide are the labelled
     examples for the others: per host, paths are generalised to templates, sections
-    with similar shares of blocked pages are pooled, and a template is blocked when
-    its smoothed blocked share reaches ``reject``.  Null urls and those without
+    with similar shares of blocked pages are pooled, templates without examples take
+    those of other hosts, and a template is blocked when its smoothed blocked share
+    reaches ``reject``.  Null urls and those without
     ``://`` have an empty host and path, form a template of their own, and are
     allowed unless labelled pages say otherwise.  Each row keeps its result row, also
     where urls or page ids repeat.
@@ -105,7 +119,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] | None = None, children:
     for rule, decision in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(decision)).otherwise(verdict)
     urls = urls.withColumn("verdict", verdict)
-    templates = path_templates(urls, children, share)
+    templates = path_templates(urls, children, share, least)
     judged = templates.select("host", "shape", "template").join(
         template_purity(templates, least, apart, weight), ["host", "template"])
     return urls.join(judged, ["host", "shape"]).select(

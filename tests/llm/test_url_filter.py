@@ -31,5 +31,21 @@ def test_templates_are_blocked_by_their_labelled_pages(spark):
                    ("news", False, "allow", "/news/*/page"), ("news", True, "allow", "/news/*/page"), ("tag", True, "allow", "/tag/*")}
 
 
+def test_templates_without_labels_learn_from_other_hosts(spark):
+    rows = [(f"http://{host}{i}.org/{section}/{n}",) for host in "ab" for i in range(6) for section in ("ads", "news") for n in range(5)]
+    rules = {f"a{i}.org/{section}/": verdict for i in range(6) for section, verdict in (("ads", "block"), ("news", "allow"))}
+    pages = spark.createDataFrame(rows, "url string").selectExpr("1L as page_id", "url")
+    got = {(r["host"][0], r["path"].split("/")[1], r["verdict"]) for r in filter_urls(pages, rules).collect()}
+    assert got == {(host, *x) for host in "ab" for x in (("ads", "block"), ("news", "allow"))}
+
+
+def test_a_small_blocked_section_does_not_block_its_neighbours(spark):
+    names = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(100, 500)]
+    rows = [(f"http://h.com/{name}/x",) for name in names] + [("http://h.com/de/x",)] * 7
+    pages = spark.createDataFrame(rows, "url string").selectExpr("1L as page_id", "url")
+    got = {(r["path"] == "/de/x", r["verdict"], r["template"]) for r in filter_urls(pages, {"h.com/de/": "block"}).collect()}
+    assert got == {(True, "block", "/de/x"), (False, "allow", "/*/x")}
+
+
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
