@@ -131,21 +131,24 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     return found.unionByName(others).select(F.col("first_b").alias("first"))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, at``: every line (numbered from 0) that repeats an earlier one.
 
     A line repeats another if the Jaccard similarity of their sets of words reaches
     ``similarity``.  Earlier is a smaller doc_id, or the same one and a smaller line
     number.  Lines are judged against all lines of the input, also removed ones.
+    Lines without words repeat nothing.
     """
     rarity = word_rarity(docs)
     n = F.size("words")
+    prefix = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
+    # A set so small that one more word is too much difference can only match its equals, which share its row.
+    prefix = F.when(n >= similarity * (n + 1) - 1e-9, prefix).otherwise(0)
     # Exploding an array of one keeps Spark from working the words out anew for each column.
-    lines = store(_lines(docs).select("doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).where(
-        n >= least_words).select(
+    lines = store(_lines(docs).where("trim(line) != ''").select("doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).select(
         "doc_id", "at", F.xxhash64("words").alias("set"), n.alias("n"),
         _parity(0).alias("even"), _parity(1).alias("odd"),
-        F.transform(F.slice("words", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1), lambda w: F.hash(w)).alias(
+        F.transform(F.slice("words", F.lit(1), prefix), lambda w: F.hash(w)).alias(
             "prefix")))
     sets = store(lines.groupBy("set").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines"),
@@ -156,17 +159,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         F.col("preceded").isNotNull() | (F.struct("doc_id", "at") > F.col("first"))).select("doc_id", "at")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents without repeated lines, with ``n_lines`` and ``n_removed`` added.
 
     Of lines whose sets of words are similar, only the earliest stays (see
-    ``repeated_lines``).  Lines of fewer than ``least_words`` different words are too
-    short to tell chance from repetition, and stay.  Spaces separate words.  A document that loses all its
+    ``repeated_lines``), however short they are.  Lines without words stay.  Spaces separate words.  A document that loses all its
     lines keeps its row with an empty text.  Null texts stay null and have no lines;
     rows without a doc_id stay as they are; rows that repeat a doc_id count as one
     document.  Columns of the input that are called n_lines or n_removed are replaced.
     """
-    gone = repeated_lines(docs, similarity, least_words).groupBy(F.col("doc_id").alias("gone_from")).agg(
+    gone = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("gone_from")).agg(
         F.collect_set("at").alias("gone_lines"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, at: ~F.array_contains("gone_lines", at))

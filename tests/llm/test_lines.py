@@ -3,10 +3,10 @@ import random
 from lakeshore.llm.lines import drop_repeated_lines
 
 
-def expected(rows, similarity=0.8, least=5):
+def expected(rows, similarity=0.8):
     lines = [(doc, at, set(line.split(" "))) for doc, text in rows if text is not None for at, line in enumerate(text.split("\n"))]
-    long = sorted((x for x in lines if len(x[2]) >= least), key=lambda x: x[:2])
-    gone = {(d, a) for i, (d, a, w) in enumerate(long) if any(len(w & v) >= similarity * len(w | v) - 1e-9 for _, _, v in long[:i])}
+    filled = sorted((x for x in lines if x[2] != {""}), key=lambda x: x[:2])
+    gone = {(d, a) for i, (d, a, w) in enumerate(filled) if any(len(w & v) >= similarity * len(w | v) - 1e-9 for _, _, v in filled[:i])}
     return {doc: None if text is None else "\n".join(x for at, x in enumerate(text.split("\n")) if (doc, at) not in gone)
             for doc, text in rows}
 
@@ -41,5 +41,11 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert got == sorted([(None, line), (None, line), (2, line), (2, line), (3, "")], key=str)
 
 
+def test_short_lines_count_too(spark):
+    rows = [(1, "All rights reserved.\n\none two three four"), (2, "All rights reserved.\n\none two three four five"), (3, "All rights")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "", 3: "All rights"}
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
