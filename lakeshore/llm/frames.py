@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.session import checkpoint_root, work_path
@@ -41,3 +42,20 @@ def text_bytes(docs: DataFrame) -> int:
 def parts_for(size: int, each: int) -> int:
     """How many parts of at most about ``each`` a total of ``size`` needs."""
     return max(1, math.ceil(size / each))
+
+
+def running_totals(rows: DataFrame, group: str, order: Sequence[str | Column], value: Column) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over all earlier rows of the same group, and ``total``, that over all its rows.
+
+    ``group`` must not be null.  Rows are dealt to tasks by ranges of group and
+    order, so a group of any size is spread over many of them, and only one sum for
+    each task and group is compared with the others.
+    """
+    ranged = hold(hold(rows).repartitionByRange(group, *order)).withColumn("part", F.spark_partition_id())
+    sums = hold(ranged.groupBy(group, "part").agg(F.sum(value).alias("own")))
+    every, earlier = Window.partitionBy(group), Window.partitionBy(group).orderBy("part")
+    sums = sums.select(group, "part", F.sum("own").over(every).alias("total"), F.coalesce(
+        F.sum("own").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ahead"))
+    within = Window.partitionBy(group, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.withColumn("within", F.coalesce(F.sum(value).over(within), F.lit(0))).join(
+        sums, [group, "part"]).withColumn("before", F.col("ahead") + F.col("within")).drop("part", "ahead", "within")
