@@ -44,6 +44,19 @@ def parts_for(size: int, each: int) -> int:
     return max(1, math.ceil(size / each))
 
 
+#: Rows of a table that is sent whole to every task.
+FEW = 100_000
+
+
+def join_few(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """Join with a stored table of one row for each key, without moving ``rows`` if that table is small.
+
+    Left to itself Spark may shuffle by a key that most rows share, even for a handful
+    of keys.  A table of more than ``FEW`` rows is joined as usual, where Spark splits large keys.
+    """
+    return rows.join(F.broadcast(keyed) if keyed.count() <= FEW else keyed, key)
+
+
 def running_totals(rows: DataFrame, group: str, order: Sequence[str | Column], value: Column) -> DataFrame:
     """Add ``before``, the sum of ``value`` over all earlier rows of the same group, and ``total``, that over all its rows.
 

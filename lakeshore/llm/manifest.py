@@ -101,25 +101,28 @@ def roots(tiers: list[DataFrame]) -> DataFrame:
     return tiers[-1].select("tree", F.substring("nodes", -WIDTH, WIDTH).alias("node"))
 
 
-def prove(tiers: list[DataFrame], asked: DataFrame) -> DataFrame:
-    """Add the ``proof`` of the leaf ``at`` of ``tree`` to each row of ``asked``.
+def prove(tiers: list[DataFrame], asked: DataFrame, beyond: DataFrame | None = None) -> DataFrame:
+    """Add to each row of ``asked`` the ``proof`` of the leaf ``at`` of ``tree``, and the root ``top`` of that tree.
 
     A proof has one step for each level: the digests to the left and to the right of
-    the node in its run.
+    the node in its run.  Where the roots are leaves of a larger tree, ``beyond`` has their own proofs, by
+    ``tree``, and proofs go on with those.
     """
-    above = tiers[-1].select("tree", F.lit(0).cast("long").alias("block"), F.array().cast(STEPS).alias("above"))
+    above = roots(tiers).select("tree", F.lit(0).cast("long").alias("block"), F.col("node").alias("top"))
+    above = above.join(beyond.select("tree", F.col("proof").alias("above")), "tree") if beyond else above.withColumn(
+        "above", F.array().cast(STEPS))
     for tier in reversed(range(len(tiers))):
         rows = tiers[tier - 1].select("tree", F.col("block").alias("at")) if tier else asked
         found = _with_steps(tiers[tier].join(above, ["tree", "block"]), rows)
-        above = found.select("tree", F.col("at").alias("block"), F.col("proof").alias("above"))
+        above = found.select("tree", F.col("at").alias("block"), "top", F.col("proof").alias("above"))
     return found
 
 
 def _with_steps(log: DataFrame, asked: DataFrame) -> DataFrame:
     def extract(rows: pa.Table, log: pa.Table) -> pa.Table:
         if not len(rows):
-            return rows.append_column("proof", pa.array([], PROOF))
-        leaves, total, nodes, above = (log[name][0].as_py() for name in ("leaves", "total", "nodes", "above"))
+            return rows.append_column("top", pa.array([], pa.string())).append_column("proof", pa.array([], PROOF))
+        leaves, total, nodes, top, above = (log[name][0].as_py() for name in ("leaves", "total", "nodes", "top", "above"))
         height, runs, proofs = height_of(total), {}, []
         for at in rows["at"].to_pylist():
             index, steps = at % BLOCK, []
@@ -133,9 +136,9 @@ def _with_steps(log: DataFrame, asked: DataFrame) -> DataFrame:
                 steps.append({"left": found[:WIDTH * place], "right": found[WIDTH * (place + 1):]})
                 index = run
             proofs.append(steps + above)
-        return rows.append_column("proof", pa.array(proofs, PROOF))
+        return rows.append_column("top", pa.array([top] * len(rows))).append_column("proof", pa.array(proofs, PROOF))
 
-    schema = StructType(asked.schema.fields + StructType.fromDDL(f"proof {STEPS}").fields)
+    schema = StructType(asked.schema.fields + StructType.fromDDL(f"top string, proof {STEPS}").fields)
     return asked.groupBy("tree", F.floor(F.col("at") / BLOCK)).cogroup(log.groupBy("tree", "block")).applyInArrow(extract, schema)
 
 
@@ -167,9 +170,10 @@ def proven(leaves: DataFrame, by: str, order: Sequence[str], leaf: str = "leaf")
     subroots = hold(subroots)
     upper = write_log(subroots)
     root = roots(upper).first()
-    named = prove(upper, subroots).select(F.col("name").alias("tree"), F.col("node").alias("subroot"), F.col("proof").alias("rest"))
-    return prove(tiers, rows.select("tree", "at", "row")).join(named, "tree").select(
-        "row.*", "subroot", F.lit(root["node"] if root else None).alias("root"), F.concat("proof", "rest").alias("proof"))
+    # Languages or sources are few and one may have most documents, so their proofs join the logs, not the documents.
+    beyond = prove(upper, subroots).select(F.col("name").alias("tree"), "proof")
+    return prove(tiers, rows.select("tree", "at", "row"), beyond).select(
+        "row.*", F.col("top").alias("subroot"), F.lit(root["node"] if root else None).alias("root"), "proof")
 
 
 def audited_documents(spark: SparkSession, root: str) -> DataFrame:

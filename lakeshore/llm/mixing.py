@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.frames import hold, parts_for, read, running_totals
+from lakeshore.llm.frames import hold, join_few, parts_for, read, running_totals
 from lakeshore.operators.rank import number_rows
 
 #: Sources are dealt in so many colours at most, which bounds what every task holds.
@@ -120,7 +120,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, order: Sequence[str], repea
     start = lambda copy: F.lit(copy) * F.col("source_size") + F.col("before")
     copies = F.array(*[F.struct(F.lit(c).alias("copy"), (start(c) + F.col("offset")).alias("at"),
                                 F.least("size", F.col("wanted") - start(c)).alias("words")) for c in range(repeats)])
-    taken = rows.join(sources, "key").select("row", "turn", "colour", F.inline(copies)).where("words > 0")
+    taken = join_few(rows, sources, "key").select("row", "turn", "colour", F.inline(copies)).where("words > 0")
     placed = taken.join(F.broadcast(colours), "colour").withColumn(
         "rank", F.pmod(F.floor(F.col("at") / block) * F.col("step"), F.col("quota")))
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("turn", "copy", "shard"), "at")
@@ -141,5 +141,5 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     targets = hold(source_targets(sizes.select("source", "source_size", weight.alias("weight")), share=1.5, repeats=2))
     taken = mix_sources(docs, targets, ["doc_id"]).groupBy("row_id").agg(F.sum("words").alias("taken"))
     own = targets.select(key_of(F.col("source")).alias("key"), "source_size", "target")
-    return docs.withColumn("key", key_of(F.col("source"))).join(own, "key").join(taken, "row_id", "left").select(
+    return join_few(docs.withColumn("key", key_of(F.col("source"))), own, "key").join(taken, "row_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
