@@ -57,8 +57,8 @@ def _piece(text: str, start: Column, length: Column) -> Column:
 def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``text, back, read, node, ends`` for every node on the lower half of each word's path, and the edges.
 
-    An edge has ``node, letter, label, child, found``: the letters that it bears, the first
-    of them, and the word that ends at its child, if any.
+    An edge has ``node, letter, label, child, found, next``: the letters that it bears, the first
+    of them, the word that ends at its child, if any, and the letters with which edges leave that.
     """
     texts = hold(words.select(F.explode(F.array(
         F.struct(F.col("word").alias("text"), F.lit(False).alias("back")),
@@ -72,37 +72,40 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     steps = paths.select("text", F.explode(F.arrays_zip(
         F.col("path").alias("top"), F.slice("path", 2, F.size("path")).alias("end"))).alias("step")).where("step.end is not null").select(
         "text", "step.*")
-    return paths.select("text", "back", F.inline("path")), hold(steps.select(
+    edges = hold(steps.select(
         F.col("top.node").alias("node"), _piece("text", F.col("top.read"), F.lit(1)).alias("letter"),
         _piece("text", F.col("top.read"), F.col("end.read") - F.col("top.read")).alias("label"), F.col("end.node").alias("child"),
         F.when(F.col("end.ends"), F.substring("text", F.lit(1), F.col("end.read"))).alias("found")).distinct())
+    onward = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set("letter"), "").alias("next"))
+    return paths.select("text", "back", F.inline("path")), hold(edges.join(onward, "child", "left"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near``: all pairs of different words, in both orders, with one letter inserted, deleted or replaced."""
     states, edges = trie(words)
     at, long = F.col("read"), F.length("label")
-    ahead = _piece("text", at, F.lit(1))
-    edits = F.array(  # the letters read after the edit, where the rest of the edge agrees
-        F.when((ahead != "") & (F.substring("label", F.lit(2), long) == _piece("text", at + 1, long - 1)), at + long),
-        F.when(F.substring("label", F.lit(2), long) == _piece("text", at, long - 1), at + long - 1),
-        F.when(F.col("label") == _piece("text", at + 1, long), at + long + 1))
-    shorter = states.where(F.col("ends") & (at == F.length("text") - 1)).select(
-        "text", "back", F.substring("text", F.lit(1), at).alias("found"))
-    frontier = hold(states.join(edges, "node").where(F.col("letter") != ahead).select(
-        "text", "back", "child", "found", F.explode(F.array_compact(F.array_distinct(edits))).alias("read")))
-    reached = [shorter]
+    ahead = _piece("text", at, F.lit(1))  # empty at the end of the word
+    rest = F.substring("label", F.lit(2), long)
+    # Each pair is found once: from the shorter word, or from the one with the smaller letter.
+    edits = F.array(F.when((ahead != "") & (F.col("letter") > ahead) & (rest == _piece("text", at + 1, long - 1)), at + long),
+                    F.when((F.col("letter") != ahead) & (rest == _piece("text", at, long - 1)), at + long - 1))
+    done = (at == F.length("text")) & F.col("found").isNotNull()
+    useful = done | ((ahead != "") & F.contains("next", ahead))
+    reached = []
+    frontier = hold(states.join(edges, "node").select(
+        "text", "back", "child", "found", "next", F.explode(F.array_compact(edits)).alias("read")).where(useful))
     while not frontier.isEmpty():
-        whole = at == F.length("text")
-        reached.append(frontier.where(whole & F.col("found").isNotNull()).select("text", "back", "found"))
-        rest = frontier.where(~whole).select("text", "back", "read", F.col("child").alias("node"))
-        frontier = hold(rest.join(edges, (rest["node"] == edges["node"]) & (ahead == F.col("letter")) & (
-            _piece("text", at, long) == F.col("label"))).select("text", "back", "child", "found", (at + long).alias("read")))
-    pairs = reduce(DataFrame.unionByName, reached)
+        reached.append(frontier.where(done).select("text", "back", "found"))
+        going = frontier.where(ahead != "").select("text", "back", "read", F.col("child").alias("node"))
+        frontier = hold(going.join(edges, "node").where((ahead == F.col("letter")) & (_piece("text", at, long) == F.col("label"))).select(
+            "text", "back", "child", "found", "next", (at + long).alias("read")).where(useful))
+    if not reached:
+        return words.select("word", F.col("word").alias("near")).limit(0)
     forth = lambda name: F.when(F.col("back"), F.reverse(name)).otherwise(F.col(name))
     # Nodes are known by their numbers, so the words that they led to are compared once more.
-    return pairs.select(forth("text").alias("word"), forth("found").alias("near")).distinct().where(
-        F.levenshtein("word", "near", 1) == 1)
+    pairs = hold(reduce(DataFrame.unionByName, reached).select(forth("text").alias("word"), forth("found").alias("near")).distinct().where(
+        F.levenshtein("word", "near", 1) == 1))
+    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
 
 def group_spellings(words: DataFrame, ratio: int = 10) -> DataFrame:
