@@ -9,8 +9,6 @@ from lakeshore.llm.frames import hold, read, store
 
 #: Words are counted in so many buckets (a power of two), which bounds what the driver and every task hold.
 BUCKETS = 1 << 16
-#: By so many of its rarest words a line is first compared with the earliest line only.
-FIRST_WORDS = 4
 #: At most so many numbers of 64 bits tell tasks which lines are asked for.
 MARKS = 1 << 17
 
@@ -45,54 +43,57 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int"))
 
 
-def _parity(half: int) -> Column:
-    """For each 64th of the words with an even or odd hash, whether their number is odd."""
-    return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: F.when(
-        w.bitwiseAND(F.lit(1)) == half, bits.bitwiseXOR(_bit(F.shiftright(w, 1)))).otherwise(bits))
+def _neighbours(similarity: float) -> Column:
+    """A number for each two neighbours among the rarest ``words`` of a line, as many as similar lines need to share one.
 
+    A word that only one of two lines has parts at most two such pairs of it, and one of the
+    other line.  So parted are at most ``2 * (1 - similarity)`` pairs for each word of a line, and the
+    first pair that is whole stands among one more than that in both lines.
+    """
+    n = F.size("words")
+    needed = F.least(F.floor(2 * (1 - similarity) * n + 1e-9).cast("int") + 1, n - 1)
+    # A set so small that one more word is too much difference can only match its equals, which share its row.
+    needed = F.when(n >= similarity * (n + 1) - 1e-9, needed).otherwise(0)
+    return F.transform(F.slice("words", F.lit(1), needed), lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
 
-def _may_be_similar(similarity: float) -> Column:
-    """Whether line ``b`` can be similar to the earlier line ``a``, given a word of both prefixes.
 
-    The sizes, the places of the word in both orders, and the parity bits that differ,
-    never more than words do, rule out all but a few pairs that are not.
-    """
+def _may_be_similar(similarity: float) -> Column:
+    """Whether line ``b`` can be similar to the earlier line ``a``, given the places of two neighbours that both have."""
     c = F.col
-    differing = sum((F.bit_count(c(f"{half}_a").bitwiseXOR(c(f"{half}_b"))) for half in ("even", "odd")), F.lit(0))
-    earlier = (c("doc_id_a") < c("doc_id_b")) | ((c("doc_id_a") == c("doc_id_b")) & (c("at_a") < c("at_b")))
     shared = F.ceil((c("n_a") + c("n_b")) * (similarity / (1 + similarity)) - 1e-9)
     possible = F.least("place_a", "place_b") + F.least(c("n_a") - c("place_a"), c("n_b") - c("place_b"))
-    return (earlier & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
-            & (possible >= shared) & (differing <= c("n_a") + c("n_b") - 2 * shared))
-
-
-def _named(df: DataFrame, side: str, *keys: str) -> DataFrame:
-    return df.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in df.columns if c not in keys])
+    return ((c("first_a") < c("first_b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
+            & (possible >= shared))
 
 
 def similar_to_earlier(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``first``: the places of lines that are similar to an earlier line with other words.
 
-    ``sets`` has one row for each set of words: its ``first`` line, its size ``n``, its
-    parity bits ``even`` and ``odd``, and its ``prefix``, the rarest words in the corpus-wide
-    order.  Two similar sets share a word of their prefixes.  Lines are first compared
-    with the earliest line for each of their rarest words, which settles nearly all
-    lines of a large group of near copies.  Only the others are compared with all lines.
+    ``sets`` has one row for each set of words: its ``first`` line, its size ``n`` and the ``neighbours``
+    among its rarest words.  Two similar sets share some of those.  Lines are first compared
+    with the earliest line for each, which settles nearly all lines of a large group of near
+    copies.  Only the others are compared with the lines between.
     """
-    # Single columns make far smaller rows than nested ones, and these are the most numerous rows.
-    explode = lambda lines: lines.select("first.doc_id", "first.at", "n", "even", "odd", F.posexplode("prefix").alias("place", "word"))
-    rarest = explode(sets.withColumn("prefix", F.slice("prefix", 1, FIRST_WORDS)))
-    earliest = rarest.groupBy("word").agg(F.min(F.struct("doc_id", "at", "n", "even", "odd", "place")).alias("line")).select("word", "line.*")
-    settled = hold(_verified(docs, _candidates(earliest, rarest, similarity), similarity))
-    rest = explode(sets.join(settled, "first", "left_anti"))
-    return settled.unionByName(_verified(docs, _candidates(explode(sets), rest, similarity), similarity))
+    line = F.struct("doc_id", "at")
+    rows = sets.select("first.doc_id", "first.at", "n", F.posexplode("neighbours").alias("place", "words"))
+    earliest = rows.groupBy("words").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "at", "n", "place")).alias("a")).where("lines > 1")
+    shared = hold(rows.join(earliest, "words").where(line > F.struct("a.doc_id", "a.at")).select(
+        "words", "lines", F.struct("a.doc_id", "a.at").alias("first_a"), F.col("a.n").alias("n_a"), F.col("a.place").alias("place_a"),
+        line.alias("first_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b")))
+    settled = hold(_verified(docs, _candidates(shared, similarity), similarity))
+    later = shared.where("lines > 2").select("words", "first_b", "n_b", "place_b")
+    between = later.select("words", *[F.col(f"{c}_b").alias(f"{c}_a") for c in ("first", "n", "place")])
+    others = _candidates(between.join(later.join(settled.withColumnRenamed("first", "first_b"), "first_b", "left_anti"), "words"), similarity)
+    return settled.unionByName(_verified(docs, others, similarity))
+
 
+def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
+    """``first_a, first_b``: the lines that may be similar, each pair once."""
+    return hold(pairs.where(_may_be_similar(similarity)).select("first_a", "first_b").distinct())
 
-def _candidates(earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
-    """``first_a, first_b``: lines with a common word in their prefixes that may be similar."""
-    pairs = _named(earlier, "a", "word").join(_named(later, "b", "word"), "word").where(_may_be_similar(similarity))
-    return hold(pairs.select(*[F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"at_{side}").alias("at")).alias(
-        f"first_{side}") for side in "ab"]).distinct())
+
+def _named(df: DataFrame, side: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{c}_{side}") for c in df.columns])
 
 
 def _asked_for(docs: DataFrame, asked: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     Each later line is checked against its earliest candidate first, which is enough for
     nearly all copies, so few words have to travel for the other pairs.
     """
-    asked = hold(pairs.select(F.explode(F.array("first_a", "first_b")).alias("line")).distinct())
+    sides = [pairs.select(F.col(side).alias("line")).distinct() for side in ("first_a", "first_b")]
+    asked = hold(sides[0].unionByName(sides[1]).distinct())
     words = hold(_asked_for(docs, asked).select(F.col("line").alias("first"), F.array_distinct(
         F.transform(F.split("text", " "), lambda w: F.xxhash64(w))).alias("words")))
     shared = F.size(F.array_intersect("words_a", "words_b"))
@@ -139,20 +141,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     number.  Lines are judged against all lines of the input, also removed ones.
     Lines without words repeat nothing.
     """
+    if similarity < 0.7:
+        raise ValueError("lines that are less than 0.7 similar may share no two neighbours")
     rarity = word_rarity(docs)
-    n = F.size("words")
-    prefix = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    # A set so small that one more word is too much difference can only match its equals, which share its row.
-    prefix = F.when(n >= similarity * (n + 1) - 1e-9, prefix).otherwise(0)
     # Exploding an array of one keeps Spark from working the words out anew for each column.
-    lines = store(_lines(docs).where("trim(line) != ''").select("doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).select(
-        "doc_id", "at", F.xxhash64("words").alias("set"), n.alias("n"),
-        _parity(0).alias("even"), _parity(1).alias("odd"),
-        F.transform(F.slice("words", F.lit(1), prefix), lambda w: F.hash(w)).alias(
-            "prefix")))
+    lines = store(_lines(docs).where("trim(line) != ''").select(
+        "doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).select(
+        "doc_id", "at", F.struct(F.xxhash64("words").alias("one"), F.xxhash64(F.lit(1), "words").alias("two")).alias("set"),
+        F.size("words").alias("n"), _neighbours(similarity).alias("neighbours")))
     sets = store(lines.groupBy("set").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines"),
-        F.min(F.struct("n", "even", "odd", "prefix")).alias("line")).select("set", "first", "lines", "line.*"))
+        F.first(F.struct("n", "neighbours")).alias("line")).select("set", "first", "lines", "line.*"))
     preceded = similar_to_earlier(docs, sets, similarity).withColumn("preceded", F.lit(True))
     removed = sets.select("set", "first", "lines").join(preceded, "first", "left").where("lines > 1 or preceded")
     return lines.select("set", "doc_id", "at").join(removed, "set").where(
@@ -169,15 +168,24 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     document.  Columns of the input that are called n_lines or n_removed are replaced.
     """
     gone = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("gone_from")).agg(
-        F.collect_set("at").alias("gone_lines"))
+        F.array_sort(F.collect_set("at")).alias("gone_lines"))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, at: ~F.array_contains("gone_lines", at))
     return docs.drop("n_lines", "n_removed").join(gone, F.col("doc_id") == F.col("gone_from"), "left").withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(F.size("gone_lines"), F.lit(0)),
-        "text": F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}).drop(
+        "text": F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(_without(lines, "gone_lines"), "\n"))}).drop(
         "gone_from", "gone_lines")
 
 
+def _without(lines: Column, gone: str) -> Column:
+    """The stretches between the sorted positions ``gone``, so that no line is looked up."""
+    before = F.concat(F.array(F.lit(-1)), gone)
+    stretches = lambda every: F.transform(
+        F.arrays_zip(before.alias("a"), F.concat(gone, F.array(F.size(every))).alias("b")),
+        lambda gap: F.slice(every, gap["a"] + 2, gap["b"] - gap["a"] - 1))
+    # As the element of an array the lines are split once, not for each stretch.
+    return F.flatten(F.get(F.transform(F.array(lines), stretches), F.lit(0)))
+
+
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` for the ``documents`` table under ``root``."""
     return drop_repeated_lines(read(spark, root, "documents").select("doc_id", "text"))

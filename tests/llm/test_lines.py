@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from lakeshore.llm.lines import drop_repeated_lines
 
 
@@ -11,7 +13,8 @@ def expected(rows, similarity=0.8):
             for doc, text in rows}
 
 
-def test_removes_what_comparing_all_lines_removes(spark):
+@pytest.mark.parametrize("similarity", [0.7, 0.8])
+def test_removes_what_comparing_all_lines_removes(spark, similarity):
     rng = random.Random(6)
     words = [f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(2000)]
     pool = [rng.choices(words, k=rng.choice([3, 5, 6, 10, 30, 120])) for _ in range(30)]
@@ -26,8 +29,8 @@ def test_removes_what_comparing_all_lines_removes(spark):
         rows.append((doc, "\n".join(lines)))
     rows += [(600, None), (601, ""), (602, "\n\n"), (603, "a b c d e"), (604, "e d c b a\nx"), (605, "a b c d e f\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as at", "'k' as `set`", "2 as n_lines")
-    got = drop_repeated_lines(docs.repartition(3)).collect()
-    assert {r["doc_id"]: r["text"] for r in got} == expected(rows) and len(got) == len(rows)
+    got = drop_repeated_lines(docs.repartition(3), similarity).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected(rows, similarity) and len(got) == len(rows)
     assert {r["at"] for r in got} == {1}
     assert {r["doc_id"]: (r["n_lines"], r["n_removed"]) for r in got if r["doc_id"] >= 600} == {
         600: (0, 0), 601: (1, 0), 602: (3, 0), 603: (1, 0), 604: (2, 1), 605: (2, 1)}
