@@ -43,8 +43,8 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int"))
 
 
-def _neighbours(similarity: float) -> Column:
-    """A number for each two neighbours among the rarest ``words`` of a line, as many as similar lines need to share one.
+def _rarest(similarity: float) -> Column:
+    """A short hash for each of the rarest ``words`` of a line, as many as similar lines need to share two neighbours.
 
     A word that only one of two lines has parts at most two such pairs of it, and one of the
     other line.  So parted are at most ``2 * (1 - similarity)`` pairs for each word of a line, and the
@@ -54,7 +54,7 @@ def _neighbours(similarity: float) -> Column:
     needed = F.least(F.floor(2 * (1 - similarity) * n + 1e-9).cast("int") + 1, n - 1)
     # A set so small that one more word is too much difference can only match its equals, which share its row.
     needed = F.when(n >= similarity * (n + 1) - 1e-9, needed).otherwise(0)
-    return F.transform(F.slice("words", F.lit(1), needed), lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
+    return F.transform(F.slice("words", F.lit(1), F.when(needed > 0, needed + 1).otherwise(0)), lambda w: F.hash(w))
 
 
 def _may_be_similar(similarity: float) -> Column:
@@ -69,13 +69,15 @@ def _may_be_similar(similarity: float) -> Column:
 def similar_to_earlier(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``first``: the places of lines that are similar to an earlier line with other words.
 
-    ``sets`` has one row for each set of words: its ``first`` line, its size ``n`` and the ``neighbours``
-    among its rarest words.  Two similar sets share some of those.  Lines are first compared
+    ``sets`` has one row for each set of words: its ``first`` line, its size ``n`` and its ``rarest``
+    words in order.  Two similar sets share two neighbours among those.  Lines are first compared
     with the earliest line for each, which settles nearly all lines of a large group of near
     copies.  Only the others are compared with the lines between.
     """
     line = F.struct("doc_id", "at")
-    rows = sets.select("first.doc_id", "first.at", "n", F.posexplode("neighbours").alias("place", "words"))
+    both = F.shiftleft(F.col("word").cast("long"), 32).bitwiseOR(F.get("rarest", F.col("place") + 1).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    rows = sets.select("first.doc_id", "first.at", "n", "rarest", F.posexplode("rarest").alias("place", "word")).where(
+        "place < size(rarest) - 1").select("doc_id", "at", "n", "place", both.alias("words"))
     earliest = rows.groupBy("words").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "at", "n", "place")).alias("a")).where("lines > 1")
     shared = hold(rows.join(earliest, "words").where(line > F.struct("a.doc_id", "a.at")).select(
         "words", "lines", F.struct("a.doc_id", "a.at").alias("first_a"), F.col("a.n").alias("n_a"), F.col("a.place").alias("place_a"),
@@ -148,10 +150,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = store(_lines(docs).where("trim(line) != ''").select(
         "doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).select(
         "doc_id", "at", F.struct(F.xxhash64("words").alias("one"), F.xxhash64(F.lit(1), "words").alias("two")).alias("set"),
-        F.size("words").alias("n"), _neighbours(similarity).alias("neighbours")))
+        F.size("words").alias("n"), _rarest(similarity).alias("rarest")))
     sets = store(lines.groupBy("set").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines"),
-        F.first(F.struct("n", "neighbours")).alias("line")).select("set", "first", "lines", "line.*"))
+        F.first(F.struct("n", "rarest")).alias("line")).select("set", "first", "lines", "line.*"))
     preceded = similar_to_earlier(docs, sets, similarity).withColumn("preceded", F.lit(True))
     removed = sets.select("set", "first", "lines").join(preceded, "first", "left").where("lines > 1 or preceded")
     return lines.select("set", "doc_id", "at").join(removed, "set").where(

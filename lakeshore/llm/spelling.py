@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.frames import hold, read
+from lakeshore.llm.frames import hold, read, store
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Letters of words, and the fewest that a word has.
@@ -64,20 +64,20 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.struct(F.col("word").alias("text"), F.lit(False).alias("back")),
         F.struct(F.reverse("word").alias("text"), F.lit(True).alias("back")))).alias("word")).select(
         "word.*", F.monotonically_increasing_id().alias("id")))
-    every = hold(texts.mapInArrow(prefixes, "id long, read int, node long, letter int"))
+    every = store(texts.mapInArrow(prefixes, "id long, read int, node long, letter int"))
     parting = every.groupBy("node").agg(F.min("letter").alias("least"), F.max("letter").alias("most")).where(
         "least = 0 or least != most").select("node", (F.col("least") == 0).alias("ends"))
-    paths = hold(every.join(parting, "node").groupBy("id").agg(F.array_sort(F.collect_list(
+    paths = store(every.join(parting, "node").groupBy("id").agg(F.array_sort(F.collect_list(
         F.struct("read", "node", "ends"))).alias("path")).join(texts, "id").select("text", "back", "path"))
     steps = paths.select("text", F.explode(F.arrays_zip(
         F.col("path").alias("top"), F.slice("path", 2, F.size("path")).alias("end"))).alias("step")).where("step.end is not null").select(
         "text", "step.*")
-    edges = hold(steps.select(
+    edges = store(steps.select(
         F.col("top.node").alias("node"), _piece("text", F.col("top.read"), F.lit(1)).alias("letter"),
         _piece("text", F.col("top.read"), F.col("end.read") - F.col("top.read")).alias("label"), F.col("end.node").alias("child"),
         F.when(F.col("end.ends"), F.substring("text", F.lit(1), F.col("end.read"))).alias("found")).distinct())
     onward = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set("letter"), "").alias("next"))
-    return paths.select("text", "back", F.inline("path")), hold(edges.join(onward, "child", "left"))
+    return paths.select("text", "back", F.inline("path")), store(edges.join(onward, "child", "left"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -92,12 +92,12 @@ def near_words(words: DataFrame) -> DataFrame:
     done = (at == F.length("text")) & F.col("found").isNotNull()
     useful = done | ((ahead != "") & F.contains("next", ahead))
     reached = []
-    frontier = hold(states.join(edges, "node").select(
+    frontier = store(states.join(edges, "node").select(
         "text", "back", "child", "found", "next", F.explode(F.array_compact(edits)).alias("read")).where(useful))
     while not frontier.isEmpty():
         reached.append(frontier.where(done).select("text", "back", "found"))
         going = frontier.where(ahead != "").select("text", "back", "read", F.col("child").alias("node"))
-        frontier = hold(going.join(edges, "node").where((ahead == F.col("letter")) & (_piece("text", at, long) == F.col("label"))).select(
+        frontier = store(going.join(edges, "node").where((ahead == F.col("letter")) & (_piece("text", at, long) == F.col("label"))).select(
             "text", "back", "child", "found", "next", (at + long).alias("read")).where(useful))
     if not reached:
         return words.select("word", F.col("word").alias("near")).limit(0)
