@@ -9,19 +9,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import decade_of, parse_iso_date
-from lakeshore.operators.quality import validate_keys
-from lakeshore.operators.rank import keep_least, top_k
+from lakeshore.operators.quality import write_unique
+from lakeshore.operators.rank import top_k
 from lakeshore.plans.films import feeds as feed_jobs
 from lakeshore.plans.films import model as film_model
 from lakeshore.plans.films.api import latest_films
 from lakeshore.plans.films.feeds import feeds_of, trusted_feeds
 from lakeshore.plans.films.movies import trusted_movies, write_trusted_movies
 from lakeshore.session import work_path
+from lakeshore.sources.files import catalog_register_folder
 from lakeshore.sources.sinks import sink_parquet
 from lakeshore.sources.tables import read_table
 
@@ -134,40 +136,47 @@ def table_row_counts(spark: SparkSession, root: str, tables: Sequence[str] = RAW
     return out
 
 
-def audit_keys(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Key audit of each raw table, logged, plus each table reduced to one row per key."""
-    reports, deduped = [], {}
-    for name, keys in KEYED_TABLES:
-        df = read_table(spark, root, name)
-        reports.append(validate_keys(df, name, list(keys)))
-        deduped[name] = keep_least(df, list(keys), [F.struct(*[F.col(c) for c in df.columns if c not in keys])])
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    rows = out.collect()
+def _stacked(reports: Sequence[DataFrame]) -> DataFrame:
+    """Key reports as one table; they are logged and hold one row for each audited table."""
+    rows = reduce(DataFrame.unionByName, reports).collect()
     for row in rows:
         log.info("key audit %s", row.asDict())
-    # The audit holds one row per audited table; hand on the rows already computed.
-    return spark.createDataFrame(rows, out.schema), deduped
-
-
-def refined_film_model(trusted: DataFrame, feeds: DataFrame, refined_root: str) -> DataFrame:
-    """Build the eight model tables; validate each key, drop repeated keys, write it, and
-    let later tables read the written copy.  Returns the key audit of every table."""
-    reports = []
-
-    def validate_and_write(name: str, df: DataFrame) -> DataFrame:
-        keys = film_model.MODEL_KEYS[name]
-        reports.append(validate_keys(df, name, keys))
-        clean = keep_least(df, keys, [F.struct(*[F.col(c) for c in df.columns if c not in keys])]) \
-            if len(df.columns) > len(keys) else df.distinct()
-        return df.sparkSession.read.parquet(sink_parquet(clean, refined_root, name))
-
-    film_model.build_model(trusted, feeds, validate_and_write)
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return reports[0].sparkSession.createDataFrame(rows, reports[0].schema)
+
+
+def audit_keys(spark: SparkSession, root: str, unique_root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Key audit of each raw table, and each table with one row per key, written under ``unique_root``."""
+    reports, unique = [], {}
+    for name, keys in KEYED_TABLES:
+        unique[name], report = write_unique(read_table(spark, root, name), f"{unique_root.rstrip('/')}/{name}", name, list(keys))
+        reports.append(report)
+    return _stacked(reports), unique
+
+
+def refined_film_model(trusted: DataFrame, feeds: DataFrame, refined_root: str, database: str = "refinado") -> DataFrame:
+    """Build, audit and publish the eight model tables; returns their key audit.
+
+    Every table is first written to a folder of this load, with one row for each key, and later
+    tables read it there.  The audit is kept beside them as ``auditoria_chaves``.  Only when all
+    tables are complete does the catalogue's ``database`` point to them, so a query by name never
+    meets a table with repeated keys or a load that is half done.  The wide view for
+    dashboards is ``vw_filmes_analise``.
+    """
+    spark, reports = trusted.sparkSession, []
+    load = f"{refined_root.rstrip('/')}/carga={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        written, report = write_unique(df, f"{load}/{name}", name, film_model.MODEL_KEYS[name])
+        reports.append(report)
+        return written
+
+    tables = film_model.build_model(trusted, feeds, stage)
+    report = _stacked(reports)
+    sink_parquet(report, load, "auditoria_chaves")
+    for name in (*tables, "auditoria_chaves"):
+        catalog_register_folder(spark, database, name, f"{load}/{name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.vw_filmes_analise AS {film_model.ANALYSIS_VIEW_SQL.format(db=database)}")
+    return report
 
 
 def dashboard_answers(feeds: DataFrame, films: DataFrame) -> DataFrame:
@@ -212,7 +221,7 @@ def film_lake_end_to_end(spark: SparkSession, root: str, lake_root: str,
     movies_path = write_trusted_movies(movies, f"{lake_root}/trusted", ingest_date)
     feed_rows = spark.read.parquet(trusted_path).select(*feed_jobs.FEED_COLUMNS)
     movie_rows = spark.read.parquet(movies_path).drop("year", "month", "day")
-    refined_film_model(movie_rows, feed_rows, f"{lake_root}/refined")
+    refined_film_model(movie_rows, feed_rows, f"{lake_root}/refined")  # its audit is published with the model
     return dashboard_answers(feed_rows, read_table(spark, root, "api_films"))
 
 
@@ -255,8 +264,9 @@ def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return table_row_counts(spark, root)
 
 
-def validate_keys_job(spark: SparkSession, root: str) -> DataFrame:
-    return audit_keys(spark, root)[0]
+def validate_keys_job(spark: SparkSession, root: str, unique_root: str | None = None) -> DataFrame:
+    """Audit the raw tables' keys, and leave each table with one row per key under ``unique_root``."""
+    return audit_keys(spark, root, unique_root or work_path(spark, "unique"))[0]
 
 
 def refined_film_model_job(spark: SparkSession, root: str, refined_root: str | None = None) -> DataFrame:
@@ -264,5 +274,11 @@ def refined_film_model_job(spark: SparkSession, root: str, refined_root: str | N
     return refined_film_model(trusted, feeds, refined_root or work_path(spark, "refined"))
 
 
+def analysis_view_job(spark: SparkSession, root: str, refined_root: str | None = None) -> DataFrame:
+    """Publish the refined model, then read the dashboard's wide view by its name in the catalogue."""
+    refined_film_model_job(spark, root, refined_root)
+    return spark.table("refinado.vw_filmes_analise")
+
+
 def film_lake_end_to_end_job(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     return film_lake_end_to_end(spark, root, lake_root or work_path(spark, "lake"))

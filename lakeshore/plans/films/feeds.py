@@ -1,18 +1,21 @@
 """Raw-zone landing and the trusted feed table for the film API extracts.
 
-Each landed document is one row (``path``, ``landed_at``, ``body``).  Bodies
-are parsed with declared schemas by ``from_json``, one shape per dataset
-family, and flattened with ``explode``: no schema inference pass, and a
-malformed, partial or error document simply yields no rows.
+Each landed document is one row (``path``, ``landed_at``, ``body``).  A body is
+parsed once, into a variant, from which each dataset's films are taken with a
+declared type: one scan, no schema inference pass, and a malformed, partial or
+error document simply yields no rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.session import is_local, local_path, work_path
+from lakeshore.sources.files import scan_route_by_file
 from lakeshore.sources.sinks import sink_parquet
 from lakeshore.sources.tables import read_table
 
@@ -34,21 +37,11 @@ FILM_ENTRY = T.StructType([
     T.StructField("vote_count", T.LongType()), T.StructField("budget", T.LongType()),
     T.StructField("revenue", T.LongType()),
 ])
+FILMS = f"array<{FILM_ENTRY.simpleString()}>"
 
-ACTOR_DOC = T.ArrayType(T.StructType([
-    T.StructField("ator", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("filmografia_terror", T.ArrayType(FILM_ENTRY)),
-]))
-
-DIRECTOR_DOC = T.ArrayType(T.StructType([
-    T.StructField("diretor", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("filmografia_suspense_misterio", T.ArrayType(FILM_ENTRY)),
-]))
-
-COHORT_DOC = T.StructType([
-    T.StructField(key, T.StructType([T.StructField("filmes", T.ArrayType(FILM_ENTRY))]))
-    for keys in COHORT_KEYS.values() for key in keys
-])
+# Where person-shaped datasets have the person's name and films.
+PERSON_KEYS = {"atores_terror_moderno": ("ator", "filmografia_terror"),
+               "mestres_suspense": ("diretor", "filmografia_suspense_misterio")}
 
 FEED_COLUMNS = ["path", "dataset", "label", "person", "person_id", "filme_id", "filme_titulo",
                 "filme_data_lancamento", "filme_nota_media", "filme_votos", "filme_orcamento",
@@ -159,35 +152,65 @@ def _entry_cols(entry: F.Column) -> list[F.Column]:
             entry["budget"].alias("filme_orcamento"), entry["revenue"].alias("filme_receita")]
 
 
+def _film_groups(dataset: str) -> F.Column:
+    """``label, person, person_id, filmes`` of one document of a dataset."""
+    def group(label, person, person_id, films):
+        return F.struct(label.cast("string").alias("label"), person.cast("string").alias("person"),
+                        person_id.cast("long").alias("person_id"), films.alias("filmes"))
+
+    if dataset in PERSON_KEYS:
+        name, films = PERSON_KEYS[dataset]
+        people = F.try_variant_get("doc", "$[0]", f"array<struct<{name}:string,id:bigint,{films}:{FILMS}>>")
+        return F.transform(people, lambda p: group(F.lit(None), p[name], p["id"], p[films]))
+    return F.array(*[group(F.lit(key), F.lit(None), F.lit(None), F.try_variant_get("doc", f"$[0].{key}.filmes", FILMS))
+                     for key in COHORT_KEYS[dataset]])
+
+
 def flatten_feeds(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One row per film entry per document, for all six dataset shapes."""
-    named = with_dataset(docs).filter(F.col("dataset").isin(*KNOWN_DATASETS))
-    valid = named.filter(is_json(F.col("body")) & ~_has_error())
     carry = ["path", "dataset", *keep]
-
-    actors = (valid.filter(F.col("dataset") == "atores_terror_moderno")
-              .select(*carry, F.explode(F.from_json("body", ACTOR_DOC)).alias("p"))
-              .select(*carry, F.col("p.ator").alias("person"), F.col("p.id").alias("person_id"),
-                      F.explode("p.filmografia_terror").alias("e")))
-    directors = (valid.filter(F.col("dataset") == "mestres_suspense")
-                 .select(*carry, F.explode(F.from_json("body", DIRECTOR_DOC)).alias("p"))
-                 .select(*carry, F.col("p.diretor").alias("person"), F.col("p.id").alias("person_id"),
-                         F.explode("p.filmografia_suspense_misterio").alias("e")))
-    people = actors.unionByName(directors).select(
-        *carry, F.lit(None).cast("string").alias("label"), "person", "person_id", *_entry_cols(F.col("e")))
-
-    cohort_sets = (valid.filter(F.col("dataset").isin(*COHORT_KEYS))
-                   .select(*carry, F.from_json("body", COHORT_DOC).alias("doc")))
-    pairs = F.array(*[
-        F.struct(F.lit(key).alias("label"),
-                 F.when(F.col("dataset") == ds, F.col(f"doc.{key}.filmes")).alias("filmes"))
-        for ds, keys in COHORT_KEYS.items() for key in keys])
-    cohorts = (cohort_sets.select(*carry, F.explode(pairs).alias("c"))
-               .select(*carry, F.col("c.label").alias("label"), F.explode("c.filmes").alias("e"))
-               .select(*carry, "label", F.lit(None).cast("string").alias("person"),
-                       F.lit(None).cast("long").alias("person_id"), *_entry_cols(F.col("e"))))
-    rows = people.unionByName(cohorts).filter(F.col("filme_id").isNotNull())
-    return rows.select(*FEED_COLUMNS, *keep)
+    # The parser ignores what follows the first value, so the body is parsed as the first of two elements,
+    # the second being its length.  Exploding an array of one keeps Spark from parsing anew for each use.
+    size = F.length("body")
+    parsed = with_dataset(docs).filter(F.col("dataset").isin(*KNOWN_DATASETS)).select(
+        *carry, size.alias("__size"), F.explode(F.array(F.try_parse_json(F.concat(
+            F.lit("["), "body", F.lit(","), size.cast("string"), F.lit("]"))))).alias("doc"))
+    whole = (F.try_variant_get("doc", "$[1]", "int") == F.col("__size")) & F.try_variant_get("doc", "$[2]", "variant").isNull()
+    usable = whole & F.try_variant_get("doc", "$[0].erro", "variant").isNull()
+    groups = F.coalesce(*[F.when(usable & (F.col("dataset") == d), _film_groups(d)) for d in KNOWN_DATASETS])
+    entries = parsed.select(*carry, F.inline(groups)).select(
+        *carry, "label", "person", "person_id", F.explode("filmes").alias("e"))
+    return entries.filter("e.id is not null").select(
+        *carry, "label", "person", "person_id", *_entry_cols(F.col("e"))).select(*FEED_COLUMNS, *keep)
+
+
+def routed_feeds(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The trusted feed rows of landed files, each dataset read with its own schema by file name.
+
+    ``path`` is that of the file.  Files that are not valid JSON give no rows.
+    """
+    film = T.ArrayType(FILM_ENTRY)
+    fields = [T.StructField("id", T.LongType())]
+    fields += [T.StructField(c, t) for name, films in PERSON_KEYS.values() for c, t in ((name, T.StringType()), (films, film))]
+    fields += [T.StructField(key, T.StructType([T.StructField("filmes", film)])) for keys in COHORT_KEYS.values() for key in keys]
+    fields += [T.StructField("erro", T.StringType()), T.StructField("_corrupt_record", T.StringType())]
+    routes = scan_route_by_file(spark, raw_root, {d: f"/{d}_" for d in KNOWN_DATASETS}, T.StructType(fields))
+    parts = []
+    for dataset, rows in routes.items():
+        null = F.lit(None)
+        if dataset in PERSON_KEYS:
+            name, films = PERSON_KEYS[dataset]
+            groups = [(null, F.col(name), F.col("id"), F.col(films))]
+        else:
+            groups = [(F.lit(key), null, null, F.col(f"{key}.filmes")) for key in COHORT_KEYS[dataset]]
+        group = F.array(*[F.struct(label.cast("string").alias("label"), person.cast("string").alias("person"),
+                                   person_id.cast("long").alias("person_id"), films.alias("filmes"))
+                          for label, person, person_id, films in groups])
+        parts.append(rows.filter("_corrupt_record is null and erro is null").select(
+            F.col("file_path").alias("path"), F.lit(dataset).alias("dataset"), F.inline(group)))
+    entries = reduce(DataFrame.unionByName, parts).select(
+        "path", "dataset", "label", "person", "person_id", F.explode("filmes").alias("e"))
+    return entries.filter("e.id is not null").select("*", *_entry_cols(F.col("e"))).select(*FEED_COLUMNS)
 
 
 def trusted_feeds(docs: DataFrame) -> DataFrame:
@@ -245,10 +268,20 @@ def feed_quarantine_job(spark: SparkSession, root: str, quarantine_root: str | N
 
 
 def trusted_feeds_job(spark: SparkSession, root: str, trusted_root: str | None = None) -> DataFrame:
-    """Flatten every document; also write the trusted table per dataset and landing date."""
+    """Write the trusted table per dataset and landing date, and return its rows."""
     docs = _docs(spark, root)
-    write_trusted_feeds(docs, trusted_root or work_path(spark, "trusted"))
-    return trusted_feeds(docs)
+    path = write_trusted_feeds(docs, trusted_root or work_path(spark, "trusted"))
+    return spark.read.schema(flatten_feeds(docs).schema).parquet(path).select(*FEED_COLUMNS)
+
+
+def routed_feeds_job(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
+    """Land every known document as a file, then read the files back as trusted feed rows.
+
+    ``path`` is the place of the file in the raw zone.
+    """
+    raw_root = raw_root or work_path(spark, "raw")
+    write_landed_files(land_raw_zone(_docs(spark, root)), raw_root)
+    return routed_feeds(spark, raw_root).withColumn("path", F.regexp_extract("path", r"(Raw/TMDB/JSON/.*)$", 1))
 
 
 # Reference SQL (DuckDB dialect) over the raw table ------------------------------------

@@ -70,13 +70,17 @@ def csv_films(trusted: DataFrame) -> DataFrame:
 
 
 def film_title_reconcile(trusted: DataFrame, merged: DataFrame) -> DataFrame:
-    """Full outer match of CSV films and API films on (title key, year); CSV values win."""
+    """Full outer match of CSV films and API films on (title key, year); CSV values win.
+
+    Spark can split a title that very many films share in a left or an anti join, but not
+    in a full outer join, so API films without a match are added by themselves.
+    """
     left = csv_films(trusted).withColumn("__k", stopword_key(F.col("titulo_principal")))
     right = merged.select(F.col("filme_id").alias("id_filme_tmdb"), F.col("titulo").alias("api_titulo"),
                           F.col("ano").alias("api_ano"), F.col("nota_media").alias("api_nota"),
                           stopword_key(F.col("titulo")).alias("__ak"))
     cond = (left["__k"] == right["__ak"]) & (left["ano_lancamento"] == right["api_ano"])
-    joined = left.join(right, cond, "full")
+    joined = left.join(right, cond, "left").unionByName(right.join(left, cond, "left_anti"), allowMissingColumns=True)
     out = joined.select(
         "id_filme_movies", "id_filme_tmdb",
         F.coalesce("titulo_principal", "api_titulo").alias("titulo_principal"),
@@ -363,6 +367,20 @@ def analysis_view(model: dict[str, DataFrame]) -> DataFrame:
         "nome_diretor", "nome_genero", "nome_artista", "genero_artista_participacao", "is_protagonista")
 
 
+# The same view over the published tables, for the catalogue.
+ANALYSIS_VIEW_SQL = """
+SELECT f.sk_filme, f.nota_media_final, f.orcamento, f.receita, f.lucro, f.numero_votos,
+       d.ano_lancamento, d.titulo_principal, d.categoria_terror, d.classificacao_indicativa,
+       d.baseado_em_stephen_king, r.nome_diretor, g.nome_genero, a.nome_artista,
+       p.genero_artista_participacao, p.is_protagonista
+FROM {db}.fato_filme f
+JOIN {db}.dim_filme d ON d.sk_filme = f.sk_filme
+LEFT JOIN {db}.dim_diretor r ON r.sk_diretor = f.sk_diretor
+LEFT JOIN ({db}.ponte_filme_genero b JOIN {db}.dim_genero g ON g.sk_genero = b.sk_genero) ON b.sk_filme = f.sk_filme
+LEFT JOIN ({db}.fato_participacao p JOIN {db}.dim_artista a ON a.sk_artista = p.sk_artista) ON p.sk_filme = f.sk_filme
+"""
+
+
 def film_decade_trends(films: DataFrame, facts: DataFrame, genres: DataFrame) -> DataFrame:
     """Films, ratings, box office and profit per release decade and genre.
 
@@ -486,9 +504,5 @@ def film_decade_trends_job(spark: SparkSession, root: str) -> DataFrame:
     return film_decade_trends(films, facts, bridge_film_genre(trusted))
 
 
-def analysis_view_job(spark: SparkSession, root: str) -> DataFrame:
-    return analysis_view(build_model(*model_inputs(spark, root, reuse=True)))
-
-
 def coverage_report_job(spark: SparkSession, root: str) -> DataFrame:
     return coverage_report(build_model(*model_inputs(spark, root, reuse=True)))

@@ -64,11 +64,10 @@ def scan_json_multiline(spark: SparkSession, path: str, schema: T.StructType) ->
 
 def scan_route_by_file(spark: SparkSession, path: str, routes: dict[str, str],
                        schema: T.StructType, fmt: str = "json") -> dict[str, DataFrame]:
-    """Read a folder once and split its rows by a substring of their file name."""
-    df = spark.read.schema(schema).format(fmt).option("multiLine", fmt == "json").load(path)
-    tagged = df.withColumn("__file", F.col("_metadata.file_name"))
-    return {name: tagged.filter(F.col("__file").contains(part)).drop("__file")
-            for name, part in routes.items()}
+    """Split the rows of all files under a folder by a substring of their path, kept as ``file_path``."""
+    df = spark.read.schema(schema).format(fmt).option("multiLine", fmt == "json").option("recursiveFileLookup", True).load(path)
+    tagged = df.withColumn("file_path", F.col("_metadata.file_path"))
+    return {name: tagged.filter(F.col("file_path").contains(part)) for name, part in routes.items()}
 
 
 def numbered_lines(spark: SparkSession, path: str, name: str = "line_no") -> DataFrame:
@@ -118,14 +117,15 @@ def catalog_external_table(spark: SparkSession, database: str, table: str, ddl_c
 
 def catalog_register_folder(spark: SparkSession, database: str, table: str, path: str,
                             fmt: str = "parquet") -> DataFrame:
-    """Make written files queryable by name, discovering ``key=value`` partitions."""
+    """Make written files queryable by name, discovering ``key=value`` partitions.
+
+    A table of that name is replaced; its files stay.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
     spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt)
-    try:
+    if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{table}")):
         spark.catalog.recoverPartitions(f"{database}.{table}")
-    except Exception:  # an unpartitioned folder has nothing to recover
-        pass
     return spark.table(f"{database}.{table}")
 
 
