@@ -9,7 +9,7 @@ from lakeshore.llm.frames import hold, read, store
 
 #: Words are counted in so many buckets (a power of two), which bounds what the driver and every task hold.
 BUCKETS = 1 << 16
-#: At most so many numbers of 64 bits tell tasks which lines are asked for.
+#: At most so many numbers of 64 bits tell tasks which rows are asked for.
 MARKS = 1 << 17
 
 
@@ -78,8 +78,11 @@ def similar_to_earlier(docs: DataFrame, sets: DataFrame, similarity: float) -> D
     both = F.shiftleft(F.col("word").cast("long"), 32).bitwiseOR(F.get("rarest", F.col("place") + 1).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
     rows = sets.select("first.doc_id", "first.at", "n", "rarest", F.posexplode("rarest").alias("place", "word")).where(
         "place < size(rarest) - 1").select("doc_id", "at", "n", "place", both.alias("words"))
-    earliest = rows.groupBy("words").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "at", "n", "place")).alias("a")).where("lines > 1")
-    shared = hold(rows.join(earliest, "words").where(line > F.struct("a.doc_id", "a.at")).select(
+    # Most neighbours stand in one line only, which their bare numbers tell.
+    repeated = hold(rows.groupBy("words").count().where("count > 1").select("words"))
+    rows = store(rows.where(_marked(repeated, F.xxhash64("words"))).join(repeated, "words"))
+    earliest = rows.groupBy("words").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "at", "n", "place")).alias("a"))
+    shared = store(rows.join(earliest, "words").where(line > F.struct("a.doc_id", "a.at")).select(
         "words", "lines", F.struct("a.doc_id", "a.at").alias("first_a"), F.col("a.n").alias("n_a"), F.col("a.place").alias("place_a"),
         line.alias("first_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b")))
     settled = hold(_verified(docs, _candidates(shared, similarity), similarity))
@@ -98,20 +101,23 @@ def _named(df: DataFrame, side: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{c}_{side}") for c in df.columns])
 
 
-def _asked_for(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """``line, text``: the lines of the documents that are in ``asked``, once for each row that has them.
+def _marked(rows: DataFrame, number: Column) -> Column:
+    """Whether a row may have one of the numbers that ``rows`` have; keeps nearly all others out of a join.
 
-    A bit for each 64th part of a bucket of lines keeps nearly all others out of the join.
+    Each number sets one bit, of at most ``MARKS`` times 64.
     """
-    size = min(MARKS, max(1, asked.count() // 8))
-    place = F.xxhash64("line.doc_id", "line.at")
-    bucket = F.pmod(F.shiftright(place, 6), F.lit(size)).cast("int")
+    size = min(MARKS, max(1, rows.count() // 8))
+    bucket = F.pmod(F.shiftright(number, 6), F.lit(size)).cast("int")
     marks = [0] * size
-    for at, bits in asked.groupBy(bucket.alias("bucket")).agg(F.bit_or(_bit(place)).alias("bits")).collect():
+    for at, bits in rows.groupBy(bucket.alias("bucket")).agg(F.bit_or(_bit(number)).alias("bits")).collect():
         marks[at] = bits
-    marked = F.get(F.split(F.lit(",".join(map(str, marks))), ",").cast("array<long>"), bucket).bitwiseAND(_bit(place)) != 0
+    return F.get(F.split(F.lit(",".join(map(str, marks))), ",").cast("array<long>"), bucket).bitwiseAND(_bit(number)) != 0
+
+
+def _asked_for(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``line, text``: the lines of the documents that are in ``asked``, once for each row that has them."""
     lines = _lines(docs).select(F.struct("doc_id", "at").alias("line"), F.col("line").alias("text"))
-    return lines.where(marked).join(asked, "line")
+    return lines.where(_marked(asked, F.xxhash64("line.doc_id", "line.at"))).join(asked, "line")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
