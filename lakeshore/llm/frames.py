@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,21 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+#: Whether Spark deletes the shuffle files of a query when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """What is written needs its shuffle files no more, and a long job would fill the disks with them."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 def hold(df: DataFrame) -> DataFrame:
     """Write a frame to the session's shared checkpoint folder and go on from those files.
 
@@ -24,13 +40,15 @@ def hold(df: DataFrame) -> DataFrame:
     loss of the executors that made it.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    with _shuffles_deleted(df.sparkSession):
+        return df.select("*").checkpoint()  # a query of its own, planned under this setting
 
 
 def store(df: DataFrame) -> DataFrame:
     """Like ``hold``, as compressed Parquet: for wide frames of which later steps read a part of the columns."""
     path = work_path(df.sparkSession, "held")
-    df.write.parquet(path)
+    with _shuffles_deleted(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
