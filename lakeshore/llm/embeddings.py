@@ -3,36 +3,43 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from lakeshore.llm.frames import hold, read
 from lakeshore.llm.links import connected
 
 #: Vectors compared with each other at once, and vectors that the cells are fitted on.
 BLOCK, SAMPLE = 2048, 20_000
+#: Every vector travels once for each group, so there are few of them, but no more than so many numbers in one.
+GROUPS, NUMBERS = 6, 1 << 23
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """``row, vec_id, unit``: vectors of length one in double precision; null where there is no direction."""
-    valid = F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf))
-    wide = F.transform("embedding", lambda x: x.cast("double"))
-    largest = F.array_max(F.transform("wide", lambda x: F.abs(x)))
-    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(valid, wide).alias("wide")).withColumn(
-        "scaled", F.when(largest > 0, F.transform("wide", lambda x: x / largest))).select(
-        F.monotonically_increasing_id().alias("row"), "vec_id", F.transform("scaled", lambda x: x / length).alias("unit"))
+def directed_vectors(vectors: DataFrame) -> DataFrame:
+    """``row, vec_id, vector``: the vectors as they are, but null where there is no direction."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf))
+    wide = F.col("embedding") if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else F.col("embedding").cast("array<double>")
+    return vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"),
+                          F.when(finite & F.exists("embedding", lambda x: x != 0), wide).alias("vector"))
 
 
-def fit_cells(units: DataFrame, count: int, rounds: int = 8) -> np.ndarray:
+def _units(numbers: np.ndarray, count: int) -> np.ndarray:
+    """``count`` vectors of length one in double precision."""
+    data = numbers.astype(float).reshape(count, -1)
+    data /= np.abs(data).max(1, keepdims=True)
+    return data / np.sqrt((data * data).sum(1, keepdims=True))
+
+
+def fit_cells(vectors: DataFrame, count: int, rounds: int = 8) -> np.ndarray:
     """Spherical k-means on about ``SAMPLE`` of ``count`` vectors: one direction for each cell."""
-    drawn = units.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < math.ceil(min(1.0, SAMPLE / max(1, count)) * 1_000_000))
-    data = np.array([r["unit"] for r in drawn.select("unit").collect()]).reshape(-1, len((units.first() or {"unit": [0.0]})["unit"]))
+    drawn = vectors.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < math.ceil(min(1.0, SAMPLE / max(1, count)) * 1_000_000))
+    rows = drawn.select("vector").collect() or [vectors.select("vector").first()]
+    data = _units(np.array([r["vector"] for r in rows]), len(rows))
     cells = data[np.random.default_rng(1).permutation(len(data))[:max(1, round(math.sqrt(count) / 8))]]
     for _ in range(rounds):
         near = (data @ cells.T).argmax(1)
@@ -43,32 +50,8 @@ def fit_cells(units: DataFrame, count: int, rounds: int = 8) -> np.ndarray:
     return cells
 
 
-def _placed(units: DataFrame, cells: np.ndarray, similarity: float) -> DataFrame:
-    """Each vector with its ``home`` cell and the ``guest`` cells that it also has to visit.
-
-    For linked x and y at home in cells c and d, (x - y)(c - d) is at most |x - y||c - d|.
-    So x is no further than half of that from preferring d, or y from preferring c, and
-    they meet if each vector visits all cells within that margin.
-    """
-    apart = np.linalg.norm(cells[:, None] - cells[None], axis=2) * math.sqrt(2 - 2 * similarity) / 2 + 1e-9
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = np.array(batch["unit"].flatten()).reshape(len(batch), cells.shape[1])
-            towards = data @ cells.T
-            home = towards.argmax(1)
-            visits = towards.max(1, keepdims=True) - towards <= apart[home]
-            visits[np.arange(len(home)), home] = False
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["unit"], pa.array(home, pa.int32()),
-                 pa.array([np.flatnonzero(v).astype(np.int32) for v in visits], pa.list_(pa.int32()))],
-                names=["row", "unit", "home", "guest"])
-
-    return units.select("row", "unit").mapInArrow(place, "row long, unit array<double>, home int, guest array<int>")
-
-
 def _components(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest row that each row reaches over the links of one block."""
+    """The smallest of the numbers ``a`` and ``b`` that each row reaches over the links of one block."""
     largest = np.iinfo(np.int64).max
     while True:
         of_b = np.minimum(b, np.where(linked, a[:, None], largest).min(0))
@@ -78,58 +61,83 @@ def _components(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.nd
         a, b = of_a, of_b
 
 
-def _compare(pairs: pa.Table, similarity: float, cells: int) -> pa.Table:
-    """Links between two blocks: how many each row has, and one chain of links for each group."""
-    def side(which: str) -> tuple[np.ndarray, ...]:
-        own = pairs.filter(pc.equal(pairs["block"], pairs[which][0]))
-        visits = np.zeros((len(own), cells), bool)
-        for at, guest in enumerate(own["guest"].to_pylist()):
-            visits[at, guest] = True
-        flat = own["unit"].combine_chunks().flatten()
-        return own["row"].to_numpy(), np.array(flat).reshape(len(own), -1), own["home"].to_numpy(), visits
-
-    same = pairs["low"][0].as_py() == pairs["high"][0].as_py()
-    a = side("low")
-    b = a if same else side("high")
-    rows, counts, starts, ends = [], [], [], []
-    if len(a[0]) and len(b[0]):
-        linked = a[1] @ b[1].T >= similarity
-        if same:
-            np.fill_diagonal(linked, False)
-        # Guests from two cells would meet twice; the smaller home cell has the say.
-        linked &= ~((b[2][None] < a[2][:, None]) & a[3][:, b[2]])
-        some_a, some_b = linked.any(1), linked.any(0)
-        if some_a.any():
-            linked = linked[some_a][:, some_b]
-            left, right = a[0][some_a], b[0][some_b]
-            root_a, root_b = _components(linked, left, right)
-            rows, counts = [left] if same else [left, right], [linked.sum(1)] if same else [linked.sum(1), linked.sum(0)]
-            starts, ends = [left, right], [root_a, root_b]
-    join = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-    n, m = len(join(rows)), len(join(starts))
-    return pa.table({"a": pa.array(np.append(join(rows), join(starts)), pa.int64()),
-                     "b": pa.array([None] * n + join(ends).tolist(), pa.int64()),
-                     "n": pa.array(join(counts).tolist() + [0] * m, pa.int64())})
-
-
-def linked_vectors(units: DataFrame, similarity: float) -> DataFrame:
-    """``a, b, n``: links found for row ``a``, and links between rows that join the same groups as all of them."""
-    units = units.where("unit is not null")
-    cells = fit_cells(units, units.count())
-    placed = hold(_placed(units, cells, similarity))
-    members = placed.select("*", F.explode(F.concat(F.array("home"), "guest")).alias("cell"))
-    sizes = {(r["cell"], r["guests"]): r["n"] for r in members.groupBy(
-        "cell", (F.col("cell") != F.col("home")).alias("guests")).agg(F.count("*").alias("n")).collect()}
-    blocks = [[math.ceil(sizes.get((c, g), 0) / BLOCK) for c in range(len(cells))] for g in (False, True)]
-    homes, guests = (F.get(F.array(*map(F.lit, b)), F.col("cell")) for b in blocks)
-    number = lambda n: F.pmod(F.xxhash64("row"), n).cast("int")
-    at_home = F.col("cell") == F.col("home")
-    # Equal starting vectors leave cells where nobody is at home, so their guests have nobody to meet.
-    grid = members.where(at_home | (homes > 0)).withColumn("block", F.when(at_home, number(homes)).otherwise(homes + number(guests))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.when(at_home, homes + guests).otherwise(homes) - 1))).withColumns({
-            "low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return grid.select("cell", "low", "high", "block", "row", "unit", "home", "guest").groupBy("cell", "low", "high").applyInArrow(
-        lambda pairs: _compare(pairs, similarity, len(cells)), "a long, b long, n long")
+class _Side:
+    """One group of vectors in the order of their cells, cut into blocks.
+
+    For linked x and y at home in cells c and d, (x - y)(c - d) is at most |x - y||c - d|.
+    So x is no further than half of that from preferring d, or y from preferring c.  Each
+    vector visits all cells within that margin, and blocks need no comparison if none of
+    their vectors visits a cell where the other block has one at home.
+    """
+
+    def __init__(self, own: pa.Table, cells: np.ndarray, similarity: float) -> None:
+        units = _units(own["vector"].combine_chunks().flatten().to_numpy(), len(own))
+        apart = np.linalg.norm(cells[:, None] - cells[None], axis=2) * math.sqrt(2 - 2 * similarity) / 2 + 1e-9
+        home = np.concatenate([(units[at:at + BLOCK] @ cells.T).argmax(1) for at in range(0, len(units), BLOCK)])
+        order = home.argsort(kind="stable")
+        self.units, self.rows, home = units[order], own["row"].to_numpy()[order], home[order]
+        self.narrow = self.units.astype(np.float32)
+        self.root, self.links = self.rows.copy(), np.zeros(len(order), np.int64)
+        self.blocks = []
+        for at in range(0, len(order), BLOCK):
+            part = slice(at, at + BLOCK)
+            towards = self.units[part] @ cells.T
+            visits = towards.max(1, keepdims=True) - towards <= apart[home[part]]
+            self.blocks.append((at, np.bincount(home[part], minlength=len(cells)) > 0, visits.any(0)))
+
+
+def _compare(pairs: pa.Table, similarity: float, cells: np.ndarray) -> pa.Table:
+    """Links between two groups: how many each row has, and one chain of links for each set of connected rows."""
+    low, high = pairs["low"][0], pairs["high"][0]
+    a = _Side(pairs.filter(pc.equal(pairs["group"], low)), cells, similarity) if pc.any(pc.equal(pairs["group"], low)).as_py() else None
+    b = a if low == high else _Side(pairs.filter(pc.equal(pairs["group"], high)), cells, similarity) if pc.any(
+        pc.equal(pairs["group"], high)).as_py() else None
+    chains = [np.zeros((0, 2), np.int64)]
+    # Single precision is off by less than this, and whatever passes is compared in double precision.
+    bound = np.float32(similarity - 1e-6 - 2.5e-7 * cells.shape[1])
+    for at_a, homes_a, visits_a in a.blocks if a and b else []:
+        for at_b, homes_b, visits_b in b.blocks:
+            if (a is b and at_b < at_a) or not ((visits_a & homes_b).any() or (visits_b & homes_a).any()):
+                continue
+            near = a.narrow[at_a:at_a + BLOCK] @ b.narrow[at_b:at_b + BLOCK].T >= bound
+            itself = a is b and at_a == at_b
+            if itself:
+                np.fill_diagonal(near, False)
+            if not near.any():
+                continue
+            left, right = at_a + np.flatnonzero(near.any(1)), at_b + np.flatnonzero(near.any(0))
+            linked = a.units[left] @ b.units[right].T >= similarity
+            same = (left[:, None] == right[None]) & itself
+            a.links[left] += (linked & ~same).sum(1)
+            if not itself:
+                b.links[right] += linked.sum(0)
+            before = np.concatenate([a.root[left], b.root[right]])
+            a.root[left], b.root[right] = _components(linked | same, a.root[left], b.root[right])
+            after = np.concatenate([a.root[left], b.root[right]])
+            chains.append(np.unique(np.stack([before, after], 1)[before != after], axis=0))
+    counted = [(side.rows[side.links > 0], side.links[side.links > 0]) for side in ([a] if a is b else [a, b]) if side]
+    rows, links = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*counted) if counted else ([], [])))
+    starts, ends = np.concatenate(chains).T
+    return pa.table({"a": pa.array(np.append(rows, starts), pa.int64()),
+                     "b": pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(ends, pa.int64())]),
+                     "n": pa.array(np.append(links, np.zeros_like(starts)), pa.int64())})
+
+
+def _meetings(vectors: DataFrame, count: int, length: int) -> DataFrame:
+    """The vectors in groups, each once for every pair ``low, high`` of groups that its own is in."""
+    groups = max(min(GROUPS, math.ceil(count / BLOCK)), math.ceil(count * length / NUMBERS))
+    grid = vectors.select("row", "vector", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int").alias("group")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return grid.select(F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"), "group", "row", "vector")
+
+
+def linked_vectors(vectors: DataFrame, similarity: float) -> DataFrame:
+    """``a, b, n``: links found for row ``a``, and links between rows that join the same sets as all of them."""
+    vectors = vectors.where("vector is not null")
+    count, length = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    cells = fit_cells(vectors, count)
+    return _meetings(vectors, count, length).groupBy("low", "high").applyInArrow(
+        lambda pairs: _compare(pairs, similarity, cells), "a long, b long, n long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
@@ -142,11 +150,11 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataF
     vec_id are vectors of their own.  All vectors must have the same length.
 
     No link is missed: cells only save comparisons, and how many depends on how much
-    the vectors cluster.  A cell of any size is compared in blocks, and of the links
-    inside a block only counts and one chain for each group leave the task.
+    the vectors cluster.  Each pair of a few groups of vectors meets in one task, which compares
+    them in blocks, and only counts and one chain for each set of connected vectors leave it.
     """
-    units = hold(unit_vectors(vectors))
-    if units.where("unit is not null").isEmpty():
+    units = hold(directed_vectors(vectors))
+    if units.where("vector is not null").isEmpty():
         return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.col("vec_id").isNotNull().alias("kept"))
     links = hold(linked_vectors(units, similarity))

@@ -46,6 +46,15 @@ def test_links_of_many_exact_copies(spark):
     assert got == dict(enumerate(links.tolist()))
 
 
+def test_vectors_travel_a_few_times_only(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 50)
+    data = np.random.default_rng(3).normal(size=(3000, 16))
+    frame = embeddings.directed_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>"))
+    meetings = embeddings._meetings(frame, len(data), 16)
+    assert meetings.count() == embeddings.GROUPS * len(data)
+    assert meetings.select("low", "high").distinct().count() == embeddings.GROUPS * (embeddings.GROUPS + 1) // 2
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([(5, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in near_duplicate_vectors(frame).collect()] == [(5, 0, 5, True)]
