@@ -43,6 +43,14 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int"))
 
 
+def _odd() -> Column:
+    """64 bits that tell of the ``words`` of a line whether an odd number of them falls in each of 64 classes.
+
+    Each word that only one of two lines has changes one bit, so lines never differ in fewer words than in these bits.
+    """
+    return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_bit(w)))
+
+
 def _rarest(similarity: float) -> Column:
     """A short hash for each of the rarest ``words`` of a line, as many as similar lines need to share two neighbours.
 
@@ -58,43 +66,49 @@ def _rarest(similarity: float) -> Column:
 
 
 def _may_be_similar(similarity: float) -> Column:
-    """Whether line ``b`` can be similar to the earlier line ``a``, given the places of two neighbours that both have."""
+    """Whether line ``b`` can be similar to the earlier line ``a``, given the places of two neighbours that both have.
+
+    Lines that differ in too many words mostly show it in their ``odd`` bits, before their words are looked up.
+    """
     c = F.col
     shared = F.ceil((c("n_a") + c("n_b")) * (similarity / (1 + similarity)) - 1e-9)
     possible = F.least("place_a", "place_b") + F.least(c("n_a") - c("place_a"), c("n_b") - c("place_b"))
     return ((c("first_a") < c("first_b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
-            & (possible >= shared))
+            & (possible >= shared)
+            & (F.bit_count(c("odd_a").bitwiseXOR(c("odd_b"))) <= (c("n_a") + c("n_b")) * ((1 - similarity) / (1 + similarity)) + 1e-9))
 
 
 def similar_to_earlier(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``first``: the places of lines that are similar to an earlier line with other words.
 
-    ``sets`` has one row for each set of words: its ``first`` line, its size ``n`` and its ``rarest``
-    words in order.  Two similar sets share two neighbours among those.  Lines are first compared
+    ``sets`` has one row for each set of words: its ``first`` line, its size ``n``, its ``odd`` bits and its
+    ``rarest`` words in order.  Two similar sets share two neighbours among those.  Lines are first compared
     with the earliest line for each, which settles nearly all lines of a large group of near
     copies.  Only the others are compared with the lines between.
     """
     line = F.struct("doc_id", "at")
     both = F.shiftleft(F.col("word").cast("long"), 32).bitwiseOR(F.get("rarest", F.col("place") + 1).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
-    rows = sets.select("first.doc_id", "first.at", "n", "rarest", F.posexplode("rarest").alias("place", "word")).where(
-        "place < size(rarest) - 1").select("doc_id", "at", "n", "place", both.alias("words"))
+    rows = sets.select("first.doc_id", "first.at", "n", "odd", "rarest", F.posexplode("rarest").alias("place", "word")).where(
+        "place < size(rarest) - 1").select("doc_id", "at", "n", "odd", "place", both.alias("words"))
     # Most neighbours stand in one line only, which their bare numbers tell.
     repeated = hold(rows.groupBy("words").count().where("count > 1").select("words"))
     rows = store(rows.where(_marked(repeated, F.xxhash64("words"))).join(repeated, "words"))
-    earliest = rows.groupBy("words").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "at", "n", "place")).alias("a"))
+    earliest = rows.groupBy("words").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "at", "n", "odd", "place")).alias("a"))
     shared = store(rows.join(earliest, "words").where(line > F.struct("a.doc_id", "a.at")).select(
-        "words", "lines", F.struct("a.doc_id", "a.at").alias("first_a"), F.col("a.n").alias("n_a"), F.col("a.place").alias("place_a"),
-        line.alias("first_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b")))
+        "words", "lines", F.struct("a.doc_id", "a.at").alias("first_a"), F.col("a.n").alias("n_a"), F.col("a.odd").alias("odd_a"),
+        F.col("a.place").alias("place_a"), line.alias("first_b"), F.col("n").alias("n_b"), F.col("odd").alias("odd_b"),
+        F.col("place").alias("place_b")))
     settled = hold(_verified(docs, _candidates(shared, similarity), similarity))
-    later = shared.where("lines > 2").select("words", "first_b", "n_b", "place_b")
-    between = later.select("words", *[F.col(f"{c}_b").alias(f"{c}_a") for c in ("first", "n", "place")])
+    later = shared.where("lines > 2").select("words", "first_b", "n_b", "odd_b", "place_b")
+    between = later.select("words", *[F.col(f"{c}_b").alias(f"{c}_a") for c in ("first", "n", "odd", "place")])
     others = _candidates(between.join(later.join(settled.withColumnRenamed("first", "first_b"), "first_b", "left_anti"), "words"), similarity)
     return settled.unionByName(_verified(docs, others, similarity))
 
 
 def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
-    """``first_a, first_b``: the lines that may be similar, each pair once."""
-    return hold(pairs.where(_may_be_similar(similarity)).select("first_a", "first_b").distinct())
+    """``first_a, first_b, apart``: the lines that may be similar, each pair once, and how different their ``odd`` bits are."""
+    apart = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) / (F.col("n_a") + F.col("n_b"))
+    return hold(pairs.where(_may_be_similar(similarity)).select("first_a", "first_b", apart.alias("apart")).distinct())
 
 
 def _named(df: DataFrame, side: str) -> DataFrame:
@@ -123,7 +137,7 @@ def _asked_for(docs: DataFrame, asked: DataFrame) -> DataFrame:
 def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``first``: the later lines of those pairs whose words reach the Jaccard similarity.
 
-    Each later line is checked against its earliest candidate first, which is enough for
+    Each later line is checked against its likeliest candidate first, which is enough for
     nearly all copies, so few words have to travel for the other pairs.
     """
     sides = [pairs.select(F.col(side).alias("line")).distinct() for side in ("first_a", "first_b")]
@@ -136,7 +150,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
         return some.join(_named(words, "a"), "first_a").join(_named(words, "b"), "first_b").where(
             shared >= similarity * (F.size("words_a") + F.size("words_b") - shared) - 1e-9).select("first_b").distinct()
 
-    found = hold(similar(pairs.groupBy("first_b").agg(F.min("first_a").alias("first_a"))))
+    found = hold(similar(pairs.groupBy("first_b").agg(F.min_by("first_a", "apart").alias("first_a"))))
     others = similar(pairs.join(found, "first_b", "left_anti"))
     return found.unionByName(others).select(F.col("first_b").alias("first"))
 
@@ -156,10 +170,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = store(_lines(docs).where("trim(line) != ''").select(
         "doc_id", "at", F.explode(F.array(_words(F.col("line"), rarity))).alias("words")).select(
         "doc_id", "at", F.struct(F.xxhash64("words").alias("one"), F.xxhash64(F.lit(1), "words").alias("two")).alias("set"),
-        F.size("words").alias("n"), _rarest(similarity).alias("rarest")))
+        F.size("words").alias("n"), _odd().alias("odd"), _rarest(similarity).alias("rarest")))
     sets = store(lines.groupBy("set").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines"),
-        F.first(F.struct("n", "rarest")).alias("line")).select("set", "first", "lines", "line.*"))
+        F.first(F.struct("n", "odd", "rarest")).alias("line")).select("set", "first", "lines", "line.*"))
     preceded = similar_to_earlier(docs, sets, similarity).withColumn("preceded", F.lit(True))
     removed = sets.select("set", "first", "lines").join(preceded, "first", "left").where("lines > 1 or preceded")
     return lines.select("set", "doc_id", "at").join(removed, "set").where(
@@ -175,13 +189,18 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     rows without a doc_id stay as they are; rows that repeat a doc_id count as one
     document.  Columns of the input that are called n_lines or n_removed are replaced.
     """
-    gone = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("gone_from")).agg(
-        F.array_sort(F.collect_set("at")).alias("gone_lines"))
+    gone = hold(repeated_lines(docs, similarity).groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("gone_lines")))
+    docs = docs.drop("n_lines", "n_removed")
+    # Only the texts that may lose lines have to travel.
+    loses = _marked(gone, F.xxhash64("doc_id"))
+    gone = gone.withColumnRenamed("doc_id", "gone_from")
+    both = docs.where(loses).join(gone, F.col("doc_id") == F.col("gone_from"), "left").drop("gone_from").unionByName(
+        docs.where(~loses).withColumn("gone_lines", F.lit(None).cast("array<int>")))
     lines = F.split("text", "\n")
-    return docs.drop("n_lines", "n_removed").join(gone, F.col("doc_id") == F.col("gone_from"), "left").withColumns({
+    return both.withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(F.size("gone_lines"), F.lit(0)),
         "text": F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(_without(lines, "gone_lines"), "\n"))}).drop(
-        "gone_from", "gone_lines")
+        "gone_lines")
 
 
 def _without(lines: Column, gone: str) -> Column:

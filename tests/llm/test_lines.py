@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from lakeshore.llm import lines
 from lakeshore.llm.lines import drop_repeated_lines
 
 
@@ -50,5 +51,17 @@ def test_short_lines_count_too(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "", 3: "All rights"}
 
 
+def test_lines_that_share_only_rare_neighbours_are_not_looked_up(spark, monkeypatch):
+    found, candidates = [], lines._candidates
+    monkeypatch.setattr(lines, "_candidates", lambda *given: found.append(candidates(*given)) or found[-1])
+    common = [f"c{i}" for i in range(200)]
+    rows = [(100 + i, " ".join(common)) for i in range(3)]
+    rows += [(doc, " ".join(["rare", "rarer", *common[doc * 30:doc * 30 + 30]])) for doc in range(6)]
+    rows += [(50, rows[-1][1] + " more")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0")
+    assert sorted(r["doc_id"] for r in got.collect()) == [50, 101, 102]
+    assert sum(pairs.count() for pairs in found) == 1
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
