@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.generate import enrich_synthetic, sample_from_pool
 from lakeshore.plans.films import feeds
 from lakeshore.sources.files import scan_csv_headerless, scan_json_multiline
-from lakeshore.sources.sinks import (sink_csv_report, sink_json_chunked, sink_parquet_dated)
+from lakeshore.sources.sinks import (_in_one_file, sink_csv_report, sink_json_chunked, sink_parquet_dated)
 from lakeshore.streaming import feeds as stream
 
 
@@ -71,6 +71,21 @@ def test_csv_report_keeps_spaces_and_order(spark, scratch):
         "posicao;v", "1;a  ", "2; b "]
 
 
+def test_large_report_is_sorted_before_its_one_task(spark, scratch):
+    df = spark.range(4000, numPartitions=5).select((F.col("id") * 7 % 4000).alias("rank"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        one = _in_one_file(df, ["rank"])
+        plan = one._jdf.queryExecution().executedPlan().toString()
+        assert "Coalesce 1" in plan and "Sort" not in plan and "Exchange" not in plan
+        assert [r.rank for r in one.collect()] == list(range(4000))
+        path = sink_csv_report(df, os.path.join(scratch, "report"), order=["rank"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    [part] = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert open(os.path.join(path, part), encoding="utf-8").read().split() == ["rank", *map(str, range(4000))]
+
+
 def test_dated_snapshot_rerun_replaces_only_its_date(spark, scratch):
     df1 = spark.createDataFrame([(1,)], "x int")
     df2 = spark.createDataFrame([(2,), (3,)], "x int")
