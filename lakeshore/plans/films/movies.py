@@ -59,7 +59,8 @@ def trusted_movies(raw: DataFrame) -> DataFrame:
     cleaned = apply_null_policy(renamed, markers=[NULL_MARKER], text_columns=renamed.columns)
     typed = coerce_types(cleaned, {**{c: "whole" for c in WHOLE_NUMBER_COLUMNS}, "nota_media": "double"},
                          drop_invalid=["ano_lancamento"])
-    return apply_null_policy(typed, defaults=DEFAULTS).distinct()
+    # Dealt out first, rows are compared in parts of bounded size, not in whole splits of the input and again after.
+    return apply_null_policy(typed, defaults=DEFAULTS).repartition(*[F.col(c) for c in typed.columns]).distinct()
 
 
 def artist_known_titles(raw: DataFrame) -> DataFrame:

@@ -158,3 +158,13 @@ def test_dim_artist_merges_namesakes(spark):
     assert dim["Ana"].id_artista == 1 and dim["Dee"].tipo_artista == "Ator"
     assert dim["Dee"].genero_artista_padrao == "Masculino" and dim["Dee"].ano_nascimento is None
     assert sorted(r.sk_artista for r in dim.values()) == [1, 2]
+
+
+def test_movie_rows_are_dealt_out_before_repeats_are_removed(spark):
+    raw = spark.createDataFrame([["tt1", "Fog", "Fog", "2001"] + ["Drama, Horror"] * 11] * 3, movies.RAW_SCHEMA)
+    trusted = movies.trusted_movies(raw)
+    for table in (trusted, model.bridge_film_genre(trusted)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        # The lowest step that holds rows in memory comes after the lowest exchange.
+        assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+    assert trusted.count() == 1 and model.bridge_film_genre(trusted).count() == 2
