@@ -69,3 +69,12 @@ def test_decade_trends_count_a_film_once_in_each_genre(spark):
     genres = spark.createDataFrame([(10, "A"), (10, "B"), (20, "A")], "id_filme_movies long, nome_genero string")
     assert sorted(map(tuple, model.film_decade_trends(films, facts, genres).collect()), key=str) == [
         (1990, "A", 2, 6.5, 7.25, 12, -1), (1990, "B", 1, 8.0, 8.0, 5, 1), (None, None, 1, None, None, 0, 0)]
+
+
+def test_title_keys_are_made_once_for_each_film(spark):
+    trusted = spark.createDataFrame([movie("tt1", "The Fog", artist=a) for a in "abc"] + [movie("tt2", "?")], MOVIES)
+    merged = model.feed_film_merge(spark.createDataFrame([feed("mestres_suspense", 6, "Fog", "2001-02-03")], FEEDS))
+    films = model.film_title_reconcile(trusted, merged)
+    assert sorted((r.id_filme_movies, r.id_filme_tmdb) for r in films.collect()) == [(1, 6), (2, None)]
+    # Below the step that leaves one row for each film no title is searched for stop words.
+    assert "the|a|an" not in films._jdf.queryExecution().optimizedPlan().toString().rsplit("Aggregate", 1)[1]
