@@ -163,7 +163,8 @@ def test_dim_artist_merges_namesakes(spark):
 def test_movie_rows_are_dealt_out_before_repeats_are_removed(spark):
     raw = spark.createDataFrame([["tt1", "Fog", "Fog", "2001"] + ["Drama, Horror"] * 11] * 3, movies.RAW_SCHEMA)
     trusted = movies.trusted_movies(raw)
-    for table in (trusted, model.bridge_film_genre(trusted)):
+    dates = model.dim_date(trusted, feeds.trusted_feeds(documents(spark, sample_docs())))
+    for table in (trusted, model.bridge_film_genre(trusted), dates):
         plan = table._jdf.queryExecution().executedPlan().toString()
         # The lowest step that holds rows in memory comes after the lowest exchange.
         assert plan.rindex("Exchange") > plan.rindex("Aggregate")
