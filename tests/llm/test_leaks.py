@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from lakeshore.llm.leaks import common_subsequence, find_leaks
+from lakeshore.llm.leaks import Counts, _numbered, common_subsequence, find_leaks
 
 
 def test_finds_copied_and_reworded_items_only(spark):
@@ -74,3 +75,28 @@ def test_common_subsequence():
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
         assert common_subsequence(a, b) == table[-1, -1]
+
+
+def test_words_are_numbered_for_many_texts_at_once():
+    numbers = {w.encode(): i for i, w in enumerate(["a", "abcdefgh", "abcdefghi", "abcdefghijklmnopq", "é", "12", "zzzzzzzzz"])}
+    texts = ["A abcdefg abcdefgh,abcdefghi abcdefghij", None, "", "...", "\x00abcdefghijklmnopq é", "12", "zzzzzzzz zzzzzzzzz 123 a"]
+    found, ends = _numbered(pa.array(texts), numbers)
+    assert [part.tolist() for part in np.split(found, ends)] == [
+        [0, -1, 1, 2, -1], [], [], [], [3, 4], [5], [-1, 6, -1, 0], []]
+
+
+def test_frequent_words_are_multiplied_together():
+    rng = np.random.default_rng(5)
+    halves = np.sort(rng.integers(0, 1000, 20000))
+    words = np.where(rng.random(20000) < 0.9, rng.integers(0, 20, 20000), rng.integers(20, 2000, 20000))
+    vectors = rng.normal(size=(2000, 4))
+    counts = Counts.of(words, halves, 2000)
+    assert len(counts.words) < 3000
+    expected = np.zeros((1000, 4))
+    np.add.at(expected, halves, vectors[words])
+    assert np.allclose(counts.by_half(vectors), expected[counts.halves])
+    into, expected = np.zeros((2000, 4)), np.zeros((2000, 4))
+    rows = rng.normal(size=(len(counts.halves), 4))
+    np.add.at(expected, words, rows[np.searchsorted(counts.halves, halves)])
+    counts.by_word(rows, into)
+    assert np.allclose(into, expected)
