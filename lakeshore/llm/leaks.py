@@ -91,6 +91,23 @@ def _halves(found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, (at - (ends - sizes)[text]) // HALF + first[text], first
 
 
+def _chunks(batches: Iterator[pa.RecordBatch], numbers: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Known words and their half passages, of as many whole texts as it takes to have ``CHUNK`` words."""
+    kept, size, last = [], 0, 0
+    for batch in _slices(batches):
+        found, ends = _numbered(batch["text"], numbers)
+        at, halves, first = _halves(found, ends)
+        both, upto, start = np.stack([found[at], halves + last]), np.searchsorted(at, ends), 0
+        last += int(first[-1] + len(found) // HALF + 2)
+        while (text := np.searchsorted(upto, start + CHUNK - size)) < len(upto):
+            yield tuple(np.concatenate([*kept, both[:, start:upto[text]]], axis=1))
+            kept, size, start = [], 0, upto[text]
+        kept.append(both[:, start:])
+        size += both.shape[1] - start
+    if size:
+        yield tuple(np.concatenate(kept, axis=1))
+
+
 def word_weights(docs: DataFrame, items: Items, common: float) -> tuple[np.ndarray, np.ndarray]:
     """The weight of each benchmark word, never 0, and whether it is common.
 
@@ -194,10 +211,8 @@ def latent_space(docs: DataFrame, items: Items, weights: np.ndarray) -> np.ndarr
 
     def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((n, RANK), np.float32)
-        for batch in _slices(batches):
-            found, ends = _numbered(batch["text"], items.numbers)
-            at, halves, _ = _halves(found, ends)
-            multiply(found[at], halves, total)
+        for words, halves in _chunks(batches, items.numbers):
+            multiply(words, halves, total)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(n)), pa.array(list(total), pa.list_(pa.float32()))],
                                          names=["word", "row"])
 
