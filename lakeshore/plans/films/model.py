@@ -421,11 +421,11 @@ def coverage_report(model: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def model_inputs(spark: SparkSession, root: str, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Trusted movie rows and trusted feed rows; kept for reuse when many tables read them."""
+def model_inputs(spark: SparkSession, root: str, reuse: bool = False, columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Trusted movie rows, if asked only some ``columns`` of them, and trusted feed rows; kept for reuse when many tables read them."""
     from lakeshore.plans.films.feeds import trusted_feeds
     from lakeshore.sources.tables import read_table
-    movies = trusted_movies(read_table(spark, root, "movie_credits"))
+    movies = trusted_movies(read_table(spark, root, "movie_credits"), columns)
     feed_rows = trusted_feeds(read_table(spark, root, "feed_documents"))
     if not reuse:
         return movies, feed_rows
@@ -475,7 +475,7 @@ def dim_director_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date_job(spark: SparkSession, root: str) -> DataFrame:
-    return dim_date(*model_inputs(spark, root))
+    return dim_date(*model_inputs(spark, root, columns=["ano_lancamento"]))
 
 
 def dim_artist_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ spread over many tasks by its differing artist columns.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,20 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def trusted_movies(raw: DataFrame) -> DataFrame:
-    """Null markers, renames, whole-number and rating casts, required year, defaults, no repeats."""
+def trusted_movies(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Null markers, renames, whole-number and rating casts, required year, defaults, no repeats.
+
+    With ``columns`` only these are kept, and only their different values are compared.
+    """
     renamed = project_rename(raw.select(*RAW_COLUMNS), RENAMES)
     cleaned = apply_null_policy(renamed, markers=[NULL_MARKER], text_columns=renamed.columns)
     typed = coerce_types(cleaned, {**{c: "whole" for c in WHOLE_NUMBER_COLUMNS}, "nota_media": "double"},
                          drop_invalid=["ano_lancamento"])
+    filled = apply_null_policy(typed, defaults=DEFAULTS)
+    if columns:
+        return filled.select(*columns).distinct()
     # Dealt out first, rows are compared in parts of bounded size, not in whole splits of the input and again after.
-    return apply_null_policy(typed, defaults=DEFAULTS).repartition(*[F.col(c) for c in typed.columns]).distinct()
+    return filled.repartition(*[F.col(c) for c in typed.columns]).distinct()
 
 
 def artist_known_titles(raw: DataFrame) -> DataFrame:

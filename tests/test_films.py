@@ -169,3 +169,17 @@ def test_movie_rows_are_dealt_out_before_repeats_are_removed(spark):
         # The lowest step that holds rows in memory comes after the lowest exchange.
         assert plan.rindex("Exchange") > plan.rindex("Aggregate")
     assert trusted.count() == 1 and model.bridge_film_genre(trusted).count() == 2
+
+
+def _film_tables(spark, root):
+    rows = [[f"tt{i % 4}", "Fog", "Fog", year, "90", genres] + ["x"] * 9 for i, (year, genres) in enumerate([
+        ("2001", "Drama, Horror"), ("2001", "Horror"), ("1999", "\\N"), ("\\N", "Western"), ("1999", "Drama, Horror")] * 2)]
+    spark.createDataFrame(rows, movies.RAW_SCHEMA).write.parquet(f"{root}/movie_credits.parquet")
+    documents(spark, sample_docs()).limit(0).write.parquet(f"{root}/feed_documents.parquet")
+    return str(root)
+
+
+def test_dates_compare_years_only(spark, tmp_path):
+    dates = model.dim_date_job(spark, _film_tables(spark, tmp_path))
+    assert "nomeArtista" not in dates._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["sk_data"] for r in dates.collect()) == [19990101, 20010101]
