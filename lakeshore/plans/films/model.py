@@ -132,7 +132,7 @@ def split_genres(trusted: DataFrame) -> DataFrame:
 
 
 def dim_genre(trusted: DataFrame) -> DataFrame:
-    names = split_genres(trusted).select("nome_genero").distinct()
+    names = explode_delimited(trusted.select("genero"), "genero", ",", "nome_genero").distinct()
     return dense_keys(names, [F.asc("nome_genero")], "sk_genero").select("nome_genero", "sk_genero")
 
 
@@ -463,7 +463,7 @@ def film_match_flags_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_genre_job(spark: SparkSession, root: str) -> DataFrame:
-    return dim_genre(model_inputs(spark, root)[0])
+    return dim_genre(model_inputs(spark, root, columns=["genero"])[0])
 
 
 def bridge_film_genre_job(spark: SparkSession, root: str) -> DataFrame:

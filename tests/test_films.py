@@ -183,3 +183,11 @@ def test_dates_compare_years_only(spark, tmp_path):
     dates = model.dim_date_job(spark, _film_tables(spark, tmp_path))
     assert "nomeArtista" not in dates._jdf.queryExecution().executedPlan().toString()
     assert sorted(r["sk_data"] for r in dates.collect()) == [19990101, 20010101]
+
+
+def test_genres_compare_genre_lists_only(spark, tmp_path, monkeypatch):
+    given, dense_keys = [], model.dense_keys
+    monkeypatch.setattr(model, "dense_keys", lambda rows, *order: given.append(rows) or dense_keys(rows, *order))
+    genres = model.dim_genre_job(spark, _film_tables(spark, tmp_path))
+    assert "nomeArtista" not in given[0]._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, genres.collect())) == [("Desconhecido", 1), ("Drama", 2), ("Horror", 3)]
