@@ -76,7 +76,9 @@ def film_title_reconcile(trusted: DataFrame, merged: DataFrame) -> DataFrame:
     in a full outer join, so API films without a match are added by themselves.
     """
     # As the element of an array the key is worked out once for each film, not for each row that names one.
-    left = csv_films(trusted).select("*", F.explode(F.array(stopword_key(F.col("titulo_principal")))).alias("__k"))
+    # Both joins read the films, which are therefore gathered from their credits only once.
+    left = persist_table("filmes_csv", csv_films(trusted).select(
+        "*", F.explode(F.array(stopword_key(F.col("titulo_principal")))).alias("__k")))
     right = merged.select(F.col("filme_id").alias("id_filme_tmdb"), F.col("titulo").alias("api_titulo"),
                           F.col("ano").alias("api_ano"), F.col("nota_media").alias("api_nota"),
                           stopword_key(F.col("titulo")).alias("__ak"))

@@ -71,6 +71,23 @@ def test_decade_trends_count_a_film_once_in_each_genre(spark):
         (1990, "A", 2, 6.5, 7.25, 12, -1), (1990, "B", 1, 8.0, 8.0, 5, 1), (None, None, 1, None, None, 0, 0)]
 
 
+def test_credits_are_read_once_to_match_films(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    credits = [movie("tt1", "The Fog", artist=a) for a in "abc"] + [movie("tt2", "Alone")]
+    trusted = spark.createDataFrame(credits, MOVIES).mapInPandas(counted, MOVIES)
+    merged = model.feed_film_merge(spark.createDataFrame([
+        feed("mestres_suspense", 6, "Fog", "2001-02-03"), feed("mestres_suspense", 7, "Other", "2001-02-03")], FEEDS))
+    films = model.film_title_reconcile(trusted, merged).collect()
+    assert {(r.id_filme_movies, r.id_filme_tmdb) for r in films} == {(1, 6), (2, None), (None, 7)}
+    assert read.value == len(credits)
+
+
 def test_title_keys_are_made_once_for_each_film(spark):
     trusted = spark.createDataFrame([movie("tt1", "The Fog", artist=a) for a in "abc"] + [movie("tt2", "?")], MOVIES)
     merged = model.feed_film_merge(spark.createDataFrame([feed("mestres_suspense", 6, "Fog", "2001-02-03")], FEEDS))
